@@ -221,3 +221,7 @@ r AS (SELECT *, avg(avg_metric) OVER f AS rolling_avg, sum(sum_metric) OVER f AS
       FROM w WINDOW f AS (PARTITION BY method ORDER BY window_start ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
 SELECT *, coalesce(abs(avg_metric - rolling_avg) > 3.0 * rolling_stddev, false) AS is_outlier FROM r
 """
+
+WEBLOG_ARCHIVE_SQL = f"SELECT *, strftime(timestamp, '%Y-%m-%d') AS date FROM ({CLEAN_SQL})"
+
+ARCHIVE_WEEK_SQL = f"SELECT * FROM ({WEBLOG_ARCHIVE_SQL}) WHERE date BETWEEN '2024-03-10' AND '2024-03-16'"
