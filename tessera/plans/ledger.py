@@ -274,3 +274,9 @@ FROM ({_rolling_sql(_daily_stats_sql("txn_type"), "txn_type", 30)})
 """
 
 ROLLING_FLOWS_PER_CODE_SQL = _rolling_sql(_daily_stats_sql("customer_code"), "customer_code", 7)
+
+LEDGER_STREAM_BALANCE_SQL = """
+SELECT customer_code, count(*) AS entries,
+       CAST(round(sum(CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL(38, 18))), 2) AS DOUBLE) AS balance
+FROM ledger_entries WHERE customer_code IS NOT NULL GROUP BY customer_code
+"""
