@@ -41,9 +41,21 @@ def valid(parsed: DataFrame) -> DataFrame:
 
 
 def clean(parsed: DataFrame) -> DataFrame:
-    """Valid, distinct parsed rows with ``query_params``."""
-    distinct = valid(parsed).select(*PARSED_COLUMNS).dropDuplicates(list(PARSED_COLUMNS))
-    return distinct.select(*PARSED_COLUMNS, query_params("url").alias("query_params"))
+    """Valid, distinct rows of ``parse_lines`` output, with ``query_params``.
+
+    Valid means a readable time and non-empty method, url and status. For ``parse_lines``
+    output a readable time implies the rest: the time is only read when the line pattern
+    fits, and a fitting line always has a method, url and three-digit status.
+
+    Repeats are removed by grouping on the six text fields and carrying the parsed time as
+    an aggregate; the time is a function of its own text, so this is exactly "distinct over
+    all seven columns". Testing the time after the aggregation keeps the test after the
+    shuffle: a filter on the parsed fields would be pushed below the parse and run the line
+    pattern a second time in the scan.
+    """
+    distinct = parsed.groupBy(*LOG_FIELDS).agg(F.max("timestamp").alias("timestamp"))
+    kept = distinct.where(F.col("timestamp").isNotNull())
+    return kept.select(*PARSED_COLUMNS, query_params("url").alias("query_params"))
 
 
 def clean_lines(lines: DataFrame, value: str = "value") -> DataFrame:

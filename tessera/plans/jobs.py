@@ -18,7 +18,7 @@ from tessera.sources import files
 from tessera.sources.archive import read_archive, write_archive
 from tessera.sources.storage import fresh_folder
 from tessera.sources.synthetic import synthetic_ledger_from_codes
-from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, table_path
+from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, spread, table_path
 
 
 def _outputs(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -85,7 +85,8 @@ def weblog_archive(spark: SparkSession, lines: DataFrame, archive_root: str) ->
 
 def weblog_archive_job(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
     """The log job over ``access_log``: raw lines in, Parquet archive partitioned by day out."""
-    return weblog_archive(spark, read_table(spark, tables_dir, "access_log"), _outputs(spark, archive_root, "weblog-archive"))
+    lines = spread(read_table(spark, tables_dir, "access_log"))
+    return weblog_archive(spark, lines, _outputs(spark, archive_root, "weblog-archive"))
 
 
 def sensor_outlier_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

@@ -10,13 +10,15 @@ from tessera.functions.utc import utc_day_text, utc_hour, utc_minute_start
 from tessera.operators import accesslog as log_ops
 from tessera.operators.timeseries import temporal_analysis
 from tessera.operators.topk import approx_top_k, top_k, top_k_per_group
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 TOP_N = 10
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_log")
+    """Raw lines, spread over the cluster first when the table reads as very few tasks
+    (parsing is the costly per-row step)."""
+    return spread(read_table(spark, tables_dir, "access_log"))
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:

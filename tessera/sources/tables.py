@@ -95,3 +95,20 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer partitions than it has cores.
+
+    A small table stored as one Parquet row group reads as a single task, which then does
+    all of the per-row work (such as regex parsing) alone. Below ``min_partitions`` (default:
+    the default parallelism) rows are hash-partitioned on their position in the scan, which
+    spreads even identical rows evenly and is reproducible on retry. A large input already
+    splits into many partitions and is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    from pyspark.sql import functions as F
+
+    return df.repartition(target, F.monotonically_increasing_id())
