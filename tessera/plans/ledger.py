@@ -8,6 +8,7 @@ from tessera.operators import holders as holder_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.operators.joins import Lookup, enrich
 from tessera.operators.timeseries import temporal_analysis, window_stats, rolling_stats
+from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
 
 # Reference date of the holder age flags in the standard reports.
@@ -22,9 +23,16 @@ def _holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "account_holders")
 
 
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-(id, code) aggregate, computed once and stored: every ledger statistic is a
+    roll-up of it, and the plans below use it in several branches."""
+    return materialize(ledger_ops.pair_stats(_ledger(spark, tables_dir)), "ledger-pairs")
+
+
 def customer_summary(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One row per account code with balance, latest entry, holder details and flags."""
-    return ledger_ops.customer_summary(_ledger(spark, tables_dir), _holders(spark, tables_dir), as_of)
+    ledger, holders = _ledger(spark, tables_dir), _holders(spark, tables_dir)
+    return ledger_ops.customer_summary(ledger, holders, as_of, pairs=_pairs(spark, tables_dir))
 
 
 def customer_profile(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -34,22 +42,23 @@ def customer_profile(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
 
 def transaction_detail(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One row per entry and matching holder with the three statistics and flags."""
-    return ledger_ops.transaction_detail(_ledger(spark, tables_dir), _holders(spark, tables_dir), as_of)
+    ledger, holders = _ledger(spark, tables_dir), _holders(spark, tables_dir)
+    return ledger_ops.transaction_detail(ledger, holders, as_of, pairs=_pairs(spark, tables_dir))
 
 
 def max_amount_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the largest amount of its customer id."""
-    return ledger_ops.with_max_amount(_ledger(spark, tables_dir))
+    return ledger_ops.with_max_amount(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir))
 
 
 def latest_date_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the latest date of its (customer id, code) pair."""
-    return ledger_ops.with_latest_date(_ledger(spark, tables_dir))
+    return ledger_ops.with_latest_date(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir))
 
 
 def balance_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the exact balance of its code."""
-    return ledger_ops.with_balance(_ledger(spark, tables_dir))
+    return ledger_ops.with_balance(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir))
 
 
 def holder_age_flags(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
