@@ -54,10 +54,10 @@ def _amount(seed: int, txn_type: Column) -> Column:
     return F.when(negate, -magnitude).otherwise(magnitude)
 
 
-def _base(spark: SparkSession, n: int, seed: int) -> DataFrame:
+def _base(spark: SparkSession, n: int, seed: int, partitions: int | None = None) -> DataFrame:
     if n < 0:
         raise ValueError("n must not be negative")
-    return spark.range(n).select(
+    return spark.range(0, n, 1, partitions).select(
         "id",
         F.lpad((draw(seed, "customer_id", ID_POOL) + 1).cast("string"), 4, "0").alias("customer_id"),
         random_date(seed).alias("txn_date"),
@@ -66,10 +66,13 @@ def _base(spark: SparkSession, n: int, seed: int) -> DataFrame:
     )
 
 
-def synthetic_ledger(spark: SparkSession, n: int, seed: int, code_pool: int = CODE_POOL) -> DataFrame:
+def synthetic_ledger(
+    spark: SparkSession, n: int, seed: int, code_pool: int = CODE_POOL, partitions: int | None = None
+) -> DataFrame:
     """``n`` ledger rows with codes from a pool of ``code_pool`` random codes (8 digits and a
-    capital letter), drawn independently of the id."""
-    base = _base(spark, n, seed)
+    capital letter), drawn independently of the id. ``partitions`` only sets parallelism;
+    the rows do not depend on it."""
+    base = _base(spark, n, seed, partitions)
     pool_index = draw(seed, "code_slot", code_pool)
     # A pool code is a function of (seed, slot) only, so codes repeat across rows.
     digits = F.pmod(F.xxhash64(pool_index, F.lit(int(seed)), F.lit("code_digits")), F.lit(90_000_000)) + 10_000_000
@@ -99,12 +102,19 @@ def index_distinct(df: DataFrame, column: str, partitions: int = 64) -> tuple[Da
     return indexed, sizes.agg(F.sum("_n")).scalar()
 
 
-def synthetic_ledger_from_codes(spark: SparkSession, n: int, seed: int, codes: DataFrame, column: str = "customer_code") -> DataFrame:
+def synthetic_ledger_from_codes(
+    spark: SparkSession,
+    n: int,
+    seed: int,
+    codes: DataFrame,
+    column: str = "customer_code",
+    partitions: int | None = None,
+) -> DataFrame:
     """``n`` ledger rows whose codes are drawn uniformly from the distinct non-NULL values of
     ``codes[column]``, so joins to that table match. Reproducible for the same n, seed and
-    code table."""
+    code table, whatever ``partitions`` (parallelism) is."""
     indexed, count = index_distinct(codes, column)
-    base = _base(spark, n, seed).withColumn("_idx", draw(seed, "customer_code", count))
+    base = _base(spark, n, seed, partitions).withColumn("_idx", draw(seed, "customer_code", count))
     joined = base.join(indexed.withColumnRenamed(column, "customer_code"), "_idx", "inner")
     return joined.select(
         "customer_id", "txn_date", "customer_code", _amount(seed, F.col("txn_type")).alias("amount"),

@@ -27,6 +27,15 @@ def tables_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_tables_dir(request) -> str:
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} is not present")
+    return path
+
+
 @pytest.fixture(scope="session")
 def small_tables_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, name, query, sql):
-    result = query(spark, tables_dir)
-    expected = run_sql(tables_dir, sql)
+def test_matches_reference_sql(spark, any_tables_dir, name, query, sql):
+    result = query(spark, any_tables_dir)
+    expected = run_sql(any_tables_dir, sql)
     assert_same_rows(result, expected[result.columns] if set(result.columns) <= set(expected.columns) else expected)

@@ -20,10 +20,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, name, query, sql):
-    assert_same_rows(query(spark, tables_dir), run_sql(tables_dir, sql), rel=1e-7, abs_tol=1e-6)
+def test_matches_reference_sql(spark, any_tables_dir, name, query, sql):
+    assert_same_rows(query(spark, any_tables_dir), run_sql(any_tables_dir, sql), rel=1e-7, abs_tol=1e-6)
 
 
-def test_hourly_outliers(spark, tables_dir):
-    result = plans.sensor_hourly_outliers(read_table(spark, tables_dir, "sensor_readings"))
-    assert_same_rows(result, run_sql(tables_dir, plans.SENSOR_HOURLY_OUTLIERS_SQL), rel=1e-7, abs_tol=1e-6)
+def test_hourly_outliers(spark, any_tables_dir):
+    result = plans.sensor_hourly_outliers(read_table(spark, any_tables_dir, "sensor_readings"))
+    assert_same_rows(result, run_sql(any_tables_dir, plans.SENSOR_HOURLY_OUTLIERS_SQL), rel=1e-7, abs_tol=1e-6)

@@ -26,5 +26,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, name, query, sql, ordered):
-    assert_same_rows(query(spark, tables_dir), run_sql(tables_dir, sql), ordered=ordered)
+def test_matches_reference_sql(spark, any_tables_dir, name, query, sql, ordered):
+    assert_same_rows(query(spark, any_tables_dir), run_sql(any_tables_dir, sql), ordered=ordered)
