@@ -28,6 +28,7 @@ DEFAULT_MAX_HOT_KEYS = 1000
 
 _HOT = "_tessera_hot"
 _SALT = "_tessera_salt"
+_JOIN_KEY = "_tessera_join_key"
 _ROWS = "_tessera_rows"
 
 
@@ -94,11 +95,16 @@ def balanced_left_join(
         F.broadcast(hot_right), keys, "left"
     )
     spread = F.col(_HOT).isNotNull() | ~_all_not_null(keys)
-    salted = tagged.withColumn(
-        _SALT, F.when(spread, F.monotonically_increasing_id() + F.lit(1)).otherwise(F.lit(0))
+    salt = F.when(spread, F.monotonically_increasing_id() + F.lit(1)).otherwise(F.lit(0)).cast("long")
+    # The salt travels inside one struct key with the join keys. As a separate key column the
+    # right side's constant 0 would be folded into a join condition, and the shuffle would
+    # then hash on the keys alone, sending a hot key's rows to one task again.
+    salted = tagged.withColumn(_JOIN_KEY, F.struct(*[F.col(k).alias(k) for k in keys], salt.alias(_SALT)))
+    cold_right = right.select(
+        F.struct(*[F.col(k).alias(k) for k in keys], F.lit(0).cast("long").alias(_SALT)).alias(_JOIN_KEY),
+        *right_cols,
     )
-    cold_right = right.withColumn(_SALT, F.lit(0).cast("long"))
-    joined = salted.join(cold_right, [*keys, _SALT], "left")
+    joined = salted.join(cold_right, _JOIN_KEY, "left")
 
     is_hot = F.col(_HOT).isNotNull()
     return joined.select(

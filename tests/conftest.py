@@ -68,3 +68,25 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tessera-case-")
+
+
+SHUFFLE_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
+
+
+@pytest.fixture()
+def shuffle_joins(spark):
+    """Joins of non-hinted sides go through a shuffle, as they do when both sides are large."""
+    old = {k: spark.conf.get(k, None) for k in SHUFFLE_ONLY}
+    for k, v in SHUFFLE_ONLY.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)

@@ -64,13 +64,18 @@ def test_balanced_join_matches_plain_join_under_a_hot_key(spark):
         assert balanced == plain
 
 
-def test_hot_rows_do_not_meet_in_one_task(spark):
+def test_hot_rows_do_not_meet_in_one_task(shuffle_joins):
+    spark = shuffle_joins
     rows = [("hot", i) for i in range(4000)] + [(f"k{i}", i) for i in range(400)]
     left = spark.createDataFrame(rows, "k string, n long").repartition(8)
     right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", "x") for i in range(400)], "k string, v string")
     joined = balanced_left_join(left, right, ["k"], max_hot_keys=10)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert max(r["count"] for r in per_task) < 4000
+    assert max(r["count"] for r in per_task) < 2000
+    plain = left.join(right, "k", "left")
+    assert max(r["count"] for r in plain.groupBy(F.spark_partition_id().alias("p")).count().collect()) >= 4000
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
 
 
 def test_csv_round_trip_keeps_empty_and_null(spark, scratch_dir):
