@@ -97,6 +97,16 @@ def enrich_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ledger_duplicate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows exported more than once, with the number of copies."""
+    return ledger_ops.duplicate_entries(_ledger(spark, tables_dir))
+
+
+def holder_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account codes registered with more than one distinct holder row."""
+    return holder_ops.code_conflicts(_holders(spark, tables_dir))
+
+
 def ledger_daily_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average, total and spread of amounts per currency (as given) and UTC day."""
     return window_stats(_ledger(spark, tables_dir), "txn_date", ["currency"], "amount", "1 day")
@@ -289,3 +299,15 @@ SELECT customer_code, count(*) AS entries,
        CAST(round(sum(CAST(CASE WHEN isnan(amount) THEN NULL ELSE amount END AS DECIMAL(38, 18))), 2) AS DOUBLE) AS balance
 FROM ledger_entries WHERE customer_code IS NOT NULL GROUP BY customer_code
 """
+
+LEDGER_DUPLICATE_ENTRIES_SQL = """
+SELECT customer_id, txn_date, customer_code, amount, currency, txn_type, count(*) AS copies
+FROM ledger_entries GROUP BY ALL HAVING count(*) > 1
+"""
+
+HOLDER_CODE_CONFLICTS_SQL = """
+SELECT customer_code, CAST(sum(n) AS BIGINT) AS holder_rows, count(*) AS distinct_rows
+FROM (SELECT customer_code, first_name, surname1, surname2, address, birth_date, national_id, count(*) AS n
+      FROM account_holders GROUP BY ALL)
+GROUP BY customer_code HAVING count(*) > 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.money import nan_to_null
 from tessera.operators.joins import Lookup, enrich
 from tessera.operators.timeseries import (
     analyze_stats,
@@ -47,6 +48,20 @@ def sensor_hourly_outliers(readings: DataFrame) -> DataFrame:
     return temporal_analysis(readings, "ts", ["sensor_id"], "value", "1 hour", "1 hour", 12, 2.0)
 
 
+def sensor_corrected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(sensor, time) pairs sent with more than one distinct value (a later correction):
+    ``readings`` sent, ``distinct_values`` among the numeric ones (NaN counts as missing),
+    and the smallest and largest value. A partial aggregation per (sensor, time)."""
+    readings = _readings(spark, tables_dir).select("sensor_id", "ts", nan_to_null("value").alias("value"))
+    per_time = readings.groupBy("sensor_id", "ts").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return per_time.where(F.col("distinct_values") > 1)
+
+
 def enrich_sensor_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with its registry entry, then its plant (by the site code the registry
     brought in). The registry grows with the fleet and is joined with the balanced join; the
@@ -157,3 +172,10 @@ SENSOR_OUTLIERS_BY_SITE_SQL = outliers_sql(
     24,
     3.0,
 )
+
+SENSOR_CORRECTED_READINGS_SQL = """
+SELECT sensor_id, CAST(ts AS TIMESTAMP) AS ts, count(*) AS readings, count(DISTINCT v) AS distinct_values,
+       min(v) AS min_value, max(v) AS max_value
+FROM (SELECT sensor_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM sensor_readings)
+GROUP BY sensor_id, ts HAVING count(DISTINCT v) > 1
+"""

@@ -24,6 +24,8 @@ CASES = [
     ("ledger_daily_flows", plans.ledger_daily_flows, plans.LEDGER_DAILY_FLOWS_SQL),
     ("ledger_amount_outliers", plans.ledger_amount_outliers, plans.LEDGER_AMOUNT_OUTLIERS_SQL),
     ("rolling_flows_per_code", plans.rolling_flows_per_code, plans.ROLLING_FLOWS_PER_CODE_SQL),
+    ("ledger_duplicate_entries", plans.ledger_duplicate_entries, plans.LEDGER_DUPLICATE_ENTRIES_SQL),
+    ("holder_code_conflicts", plans.holder_code_conflicts, plans.HOLDER_CODE_CONFLICTS_SQL),
 ]
 
 
