@@ -48,18 +48,24 @@ def sensor_hourly_outliers(readings: DataFrame) -> DataFrame:
     return temporal_analysis(readings, "ts", ["sensor_id"], "value", "1 hour", "1 hour", 12, 2.0)
 
 
-def sensor_corrected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(sensor, time) pairs sent with more than one distinct value (a later correction):
-    ``readings`` sent, ``distinct_values`` among the numeric ones (NaN counts as missing),
-    and the smallest and largest value. A partial aggregation per (sensor, time)."""
-    readings = _readings(spark, tables_dir).select("sensor_id", "ts", nan_to_null("value").alias("value"))
-    per_time = readings.groupBy("sensor_id", "ts").agg(
+def sensor_resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings a sensor sent more than once within the same UTC second (re-sends arrive with
+    a slightly different time): per sensor and second, ``readings`` sent, ``distinct_values``
+    among the numeric ones (NaN counts as missing; more than one means a correction) and the
+    smallest and largest value. One partial aggregation per (sensor, second); no per-sensor
+    sort, so a sensor sending a large share of all readings costs no more than any other."""
+    readings = _readings(spark, tables_dir).select(
+        "sensor_id",
+        F.timestamp_seconds(F.floor(F.unix_micros("ts") / 1_000_000)).alias("second_start"),
+        nan_to_null("value").alias("value"),
+    )
+    per_second = readings.groupBy("sensor_id", "second_start").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    return per_time.where(F.col("distinct_values") > 1)
+    return per_second.where(F.col("readings") > 1)
 
 
 def enrich_sensor_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,9 +179,10 @@ SENSOR_OUTLIERS_BY_SITE_SQL = outliers_sql(
     3.0,
 )
 
-SENSOR_CORRECTED_READINGS_SQL = """
-SELECT sensor_id, CAST(ts AS TIMESTAMP) AS ts, count(*) AS readings, count(DISTINCT v) AS distinct_values,
-       min(v) AS min_value, max(v) AS max_value
-FROM (SELECT sensor_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS v FROM sensor_readings)
-GROUP BY sensor_id, ts HAVING count(DISTINCT v) > 1
+SENSOR_RESENT_READINGS_SQL = """
+SELECT sensor_id, make_timestamp(us // 1000000 * 1000000) AS second_start, count(*) AS readings,
+       count(DISTINCT v) AS distinct_values, min(v) AS min_value, max(v) AS max_value
+FROM (SELECT sensor_id, epoch_us(ts) AS us, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+      FROM sensor_readings)
+GROUP BY sensor_id, us // 1000000 HAVING count(*) > 1
 """

@@ -16,7 +16,7 @@ CASES = [
     ("enrich_sensor_chain", plans.enrich_sensor_chain, plans.ENRICH_SENSOR_CHAIN_SQL),
     ("sensor_hourly_stats_by_region", plans.sensor_hourly_stats_by_region, plans.SENSOR_HOURLY_STATS_BY_REGION_SQL),
     ("sensor_outliers_by_site", plans.sensor_outliers_by_site, plans.SENSOR_OUTLIERS_BY_SITE_SQL),
-    ("sensor_corrected_readings", plans.sensor_corrected_readings, plans.SENSOR_CORRECTED_READINGS_SQL),
+    ("sensor_resent_readings", plans.sensor_resent_readings, plans.SENSOR_RESENT_READINGS_SQL),
 ]
 
 
