@@ -23,7 +23,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Int
 from tessera.functions.accesslog import PARSED_COLUMNS, is_error_status
 from tessera.functions.utc import utc_hour
 from tessera.operators import accesslog as log_ops
-from tessera.operators.topk import top_k
 from tessera.sources.archive import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PARTITION_COLUMN
 from tessera.sources.tables import ACCESS_LOG_SCHEMA
 from tessera.streaming.common import BATCH, read_batches, read_stream, start, write_batch
@@ -167,8 +166,3 @@ def error_windows_result(spark: SparkSession, output_dir: str) -> DataFrame:
         ]
     )
     return spark.read.schema(schema).parquet(output_dir)
-
-
-def top_pages_live(archive: DataFrame, k: int = 10) -> DataFrame:
-    """Top pages over an archive snapshot (for comparison with the streamed report)."""
-    return top_k(archive, ["url"], k)
