@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT_KEYS = 1000
+# Largest lookup broadcast to every task when a caller asks for a broadcast.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 _HOT = "_tessera_hot"
 _SALT = "_tessera_salt"
@@ -114,6 +116,27 @@ def balanced_left_join(
     )
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1`` rows to
+    decide, so the check costs little however large the table is."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left join to a lookup expected to be small: broadcast when its size is checked to be
+    at most ``max_rows`` rows, otherwise the balanced shuffle join."""
+    keys = list(keys)
+    if fits_broadcast(right, max_rows):
+        return left.join(F.broadcast(right), keys, "left")
+    return balanced_left_join(left, right, keys, max_hot_keys=max_hot_keys)
+
+
 def attach_per_key(
     left: DataFrame,
     stats: DataFrame,
@@ -138,8 +161,9 @@ class Lookup:
 
     ``on`` maps main-table columns to lookup columns (a list means equal names). The lookup's
     key columns are renamed to the main table's names, so they appear once in the result.
-    ``broadcast=True`` is for tables whose size is fixed by definition (reference lists);
-    every other lookup goes through ``balanced_left_join``.
+    ``broadcast=True`` asks for a map-side join (for reference lists); it is honoured only
+    when the lookup is checked to hold at most ``DEFAULT_BROADCAST_ROWS`` rows, and falls
+    back to ``balanced_left_join`` otherwise, as every other lookup does.
     """
 
     table: DataFrame
@@ -178,14 +202,13 @@ def enrich(
         )
         order = list(result.columns)
         keys = list(mapping)
+        extra = [c for c in renamed.columns if c not in keys]
+        clash = [c for c in extra if c in order]
+        if clash:
+            raise ValueError(f"columns {clash} exist on both sides of the join on {keys}; rename one side")
         if lookup.broadcast:
-            extra = [c for c in renamed.columns if c not in keys]
-            clash = [c for c in extra if c in order]
-            if clash:
-                raise ValueError(f"columns {clash} exist on both sides of the join on {keys}; rename one side")
-            joined = result.join(F.broadcast(renamed), keys, "left")
+            joined = small_lookup_join(result, renamed, keys, max_hot_keys=max_hot_keys)
         else:
             joined = balanced_left_join(result, renamed, keys, max_hot_keys=max_hot_keys)
-            extra = [c for c in renamed.columns if c not in keys]
         result = joined.select(*order, *extra)
     return result

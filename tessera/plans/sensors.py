@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.money import nan_to_null
-from tessera.operators.joins import Lookup, enrich
+from tessera.operators.joins import Lookup, enrich, small_lookup_join
 from tessera.operators.timeseries import (
     analyze_stats,
     merge_partials,
@@ -97,7 +97,7 @@ def sensor_hourly_stats_by_region(spark: SparkSession, tables_dir: str) -> DataF
     """Hourly statistics per region and sensor kind, through the registry and plant lookups."""
     parts = _hourly_partials_with_registry(spark, tables_dir, ["kind", "site_code"])
     sites = read_table(spark, tables_dir, "sites").select("site_code", "region")
-    with_region = parts.join(F.broadcast(sites), "site_code", "left")
+    with_region = small_lookup_join(parts, sites, ["site_code"])
     return merge_partials(with_region, ["region", "kind"])
 
 
