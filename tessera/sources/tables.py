@@ -80,10 +80,6 @@ SCHEMAS: dict[str, StructType] = {
     "currency_rates": RATE_SCHEMA,
 }
 
-# Tables whose size is fixed by definition (a reference list, not a growing feed).
-# Only these are broadcast without a runtime size check.
-FIXED_SIZE_TABLES = frozenset({"sites", "currency_rates"})
-
 LEDGER_COLUMNS = tuple(f.name for f in LEDGER_SCHEMA.fields)
 HOLDER_COLUMNS = tuple(f.name for f in HOLDER_SCHEMA.fields)
 
