@@ -28,7 +28,8 @@ from tessera.functions.accesslog import PARSED_COLUMNS
 from tessera.operators import accesslog as log_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.plans.ledger import REPORT_AS_OF
-from tessera.sources.archive import ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive, write_archive
+from tessera.sources.archive import ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive_days, write_archive
+from tessera.sources.tables import spread
 
 _COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False)])
 
@@ -111,17 +112,16 @@ def merge_log_batch(spark: SparkSession, archive_root: str, store_dir: str, line
     done = last_committed(spark, store_dir)
     if done is not None and batch_id <= done:
         return False
-    rows = log_ops.with_archive_date(log_ops.clean_lines(lines))
-    days = rows.select(PARTITION_COLUMN).distinct()
+    rows = log_ops.with_archive_date(log_ops.clean_lines(spread(lines))).persist()
     try:
-        archived = read_archive(spark, archive_root).join(days, PARTITION_COLUMN, "left_semi")
-        merged = archived.unionByName(rows)
-    except Exception as err:
-        if not _path_missing(err):
-            raise
-        merged = rows
-    staging = f"{store_dir}/staging/batch={int(batch_id)}"
-    merged.dropDuplicates(list(PARSED_COLUMNS)).write.mode("overwrite").parquet(staging)
+        # The few days the batch touches come to the driver as a list of dates (never rows),
+        # so only those day folders are listed and read.
+        days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+        merged = read_archive_days(spark, archive_root, days).unionByName(rows)
+        staging = f"{store_dir}/staging/batch={int(batch_id)}"
+        merged.dropDuplicates(list(PARSED_COLUMNS)).write.mode("overwrite").parquet(staging)
+    finally:
+        rows.unpersist()
     write_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(staging), archive_root, mode="overwrite", dynamic=True)
     _commit(spark, store_dir, batch_id)
     return True

@@ -55,3 +55,21 @@ def read_archive(spark: SparkSession, root: str, first_date: str | None = None,
     if last_date is not None:
         df = df.where(F.col(PARTITION_COLUMN) <= F.lit(last_date))
     return df.select(*ARCHIVE_COLUMNS)
+
+
+def day_glob(root: str, days: list[str]) -> str:
+    """A path pattern matching only the given day folders of the archive."""
+    return f"{root.rstrip('/')}/{PARTITION_COLUMN}={{{','.join(sorted(days))}}}"
+
+
+def read_archive_days(spark: SparkSession, root: str, days: list[str], schema: StructType = ARCHIVE_SCHEMA) -> DataFrame:
+    """Rows of the given days only, listing only those day folders (not the whole archive,
+    whose folder count grows with time). Days with no folder yet contribute nothing."""
+    if not days:
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(day_glob(root, days))
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

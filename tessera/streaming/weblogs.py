@@ -23,9 +23,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Int
 from tessera.functions.accesslog import PARSED_COLUMNS, is_error_status
 from tessera.functions.utc import utc_hour
 from tessera.operators import accesslog as log_ops
-from tessera.sources.archive import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PARTITION_COLUMN
-from tessera.sources.tables import ACCESS_LOG_SCHEMA
-from tessera.streaming.common import BATCH, read_batches, read_stream, start, write_batch
+from tessera.sources.archive import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive_days
+from tessera.sources.tables import ACCESS_LOG_SCHEMA, spread
+from tessera.streaming.common import BATCH, read_batches, read_stream, start, with_batch, write_batch
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -49,24 +49,34 @@ def _archived(spark: SparkSession, archive_root: str) -> DataFrame:
 def archive_batch(
     lines: DataFrame, batch_id: int, archive_root: str, reports_root: str | None = None, reports: dict[str, Report] | None = None
 ) -> None:
-    """Archive one micro-batch of raw lines exactly once (see the module docstring)."""
+    """Archive one micro-batch of raw lines exactly once (see the module docstring).
+
+    Only the day folders the batch touches are listed and read: the few distinct days of a
+    batch come to the driver as a list of dates (never rows) to build that path pattern.
+    The batch's clean rows are kept in memory for the duration of the batch, as they feed
+    the anti-join, the archive write and the reports.
+    """
     spark = lines.sparkSession
-    rows = log_ops.with_archive_date(log_ops.clean_lines(lines))
-    days = rows.select(PARTITION_COLUMN).distinct()
-    earlier = _archived(spark, archive_root).where(F.col(BATCH) < batch_id)
-    seen = earlier.join(days, PARTITION_COLUMN, "left_semi").select(*PARSED_COLUMNS)
-    new_rows = rows.join(seen, list(PARSED_COLUMNS), "left_anti").select(*ARCHIVE_COLUMNS)
-    (
-        new_rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN, BATCH)
-        .parquet(archive_root)
-    )
-    if reports:
-        stored = _archived(spark, archive_root).where(F.col(BATCH) == batch_id).select(*ARCHIVE_COLUMNS)
-        for name, report in reports.items():
-            write_batch(report(stored), f"{reports_root.rstrip('/')}/{name}", batch_id)
+    rows = log_ops.with_archive_date(log_ops.clean_lines(spread(lines))).persist()
+    try:
+        days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+        earlier = read_archive_days(spark, archive_root, days, with_batch(ARCHIVE_SCHEMA))
+        seen = earlier.where(F.col(BATCH) < batch_id).select(*PARSED_COLUMNS)
+        new_rows = rows.join(seen, list(PARSED_COLUMNS), "left_anti").select(*ARCHIVE_COLUMNS).persist()
+        try:
+            (
+                new_rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION_COLUMN, BATCH)
+                .parquet(archive_root)
+            )
+            for name, report in (reports or {}).items():
+                write_batch(report(new_rows), f"{reports_root.rstrip('/')}/{name}", batch_id)
+        finally:
+            new_rows.unpersist()
+    finally:
+        rows.unpersist()
 
 
 def start_archive_stream(
