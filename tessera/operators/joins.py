@@ -10,7 +10,7 @@ rows (a house account, an uptime probe, a NULL key) makes one task do a third of
   broadcast and joined map-side: hot rows never cross the network.
 * **cold keys** - everything else, joined by a normal shuffle. Hot rows and rows with a
   NULL key still pass through that shuffle (they carry the other columns), but with a
-  per-row salt in the partitioning key, so they spread evenly and match nothing there.
+  salt in the partitioning key, so they spread evenly and match nothing there.
 
 Result rows are exactly those of ``left.join(right, keys, "left")``: a key with several
 right rows multiplies its left rows, a key with none keeps them with NULLs.
@@ -97,7 +97,11 @@ def balanced_left_join(
         F.broadcast(hot_right), keys, "left"
     )
     spread = F.col(_HOT).isNotNull() | ~_all_not_null(keys)
-    salt = F.when(spread, F.monotonically_increasing_id() + F.lit(1)).otherwise(F.lit(0)).cast("long")
+    # The salt of a spread row hashes its content with its input partition: independent of
+    # row order, so a retried task salts every row as before, and copies of one row still
+    # spread across the input partitions. It is never 0, the cold rows' salt.
+    content = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
+    salt = F.when(spread, F.when(content == 0, F.lit(1)).otherwise(content)).otherwise(F.lit(0)).cast("long")
     # The salt travels inside one struct key with the join keys. As a separate key column the
     # right side's constant 0 would be folded into a join condition, and the shuffle would
     # then hash on the keys alone, sending a hot key's rows to one task again.
