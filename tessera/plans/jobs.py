@@ -17,7 +17,7 @@ from tessera.plans.sensors import sensor_hourly_outliers
 from tessera.sources import files
 from tessera.sources.archive import read_archive, write_archive
 from tessera.sources.storage import fresh_folder
-from tessera.sources.synthetic import synthetic_ledger_from_codes
+from tessera.sources.synthetic import synthetic_ledger, synthetic_ledger_from_codes
 from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, spread, table_path
 
 
@@ -115,3 +115,18 @@ def synthetic_ledger_from_holders(
     rows = synthetic_ledger_from_codes(spark, n, seed, holders.select("customer_code"))
     files.write_parquet(rows, path)
     return files.read_parquet(spark, path, schema=LEDGER_SCHEMA)
+
+
+def synthetic_ledger_job(
+    spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
+    """Generate a reproducible random ledger with its own pool of 500 account codes, write it
+    as one CSV file with a header and as Parquet (replacing earlier output), and return the
+    Parquet rows. Without ``n`` it is as large as the ``ledger_entries`` export."""
+    if n is None:
+        n = read_table(spark, tables_dir, "ledger_entries").count()
+    out = _outputs(spark, out_dir, "synthetic-ledger-job")
+    rows = synthetic_ledger(spark, n, seed)
+    files.write_csv(rows, f"{out}/csv", single_file=True)
+    files.write_parquet(rows, f"{out}/parquet")
+    return files.read_parquet(spark, f"{out}/parquet", schema=LEDGER_SCHEMA)
