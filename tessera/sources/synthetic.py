@@ -84,14 +84,16 @@ def synthetic_ledger(
     )
 
 
-def index_distinct(df: DataFrame, column: str, partitions: int = 64) -> tuple[DataFrame, Column]:
+def index_distinct(df: DataFrame, column: str, partitions: int | None = None) -> tuple[DataFrame, Column]:
     """Number the distinct non-NULL values of ``column`` 0..C-1 in code-point order.
 
     Returns the (value, ``_idx``) table and C as a scalar-subquery column. Values are range
-    partitioned; each partition numbers its own values and adds the count of all earlier
-    partitions (a table of ``partitions`` rows), so no step holds all values in one task.
-    The numbering is the global rank, hence independent of how the range bounds fall.
+    partitioned (by default into as many ranges as the cluster's default parallelism); each
+    partition numbers its own values and adds the count of all earlier partitions (a table
+    of ``partitions`` rows), so no step holds all values in one task. The numbering is the
+    global rank, hence independent of how the range bounds fall.
     """
+    partitions = partitions or max(8, df.sparkSession.sparkContext.defaultParallelism)
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
     ranged = distinct.repartitionByRange(partitions, column).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)

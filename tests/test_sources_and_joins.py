@@ -21,7 +21,7 @@ from tessera.sources.synthetic import (
     synthetic_ledger,
     synthetic_ledger_from_codes,
 )
-from tessera.sources.tables import LEDGER_SCHEMA
+from tessera.sources.tables import LEDGER_SCHEMA, spread
 
 
 def sales(spark):
@@ -138,3 +138,27 @@ def test_synthetic_codes_come_from_holders(spark):
     used = {r.customer_code for r in a.collect()}
     assert used <= allowed and len(used) > 30
     assert a.where(F.col("customer_code").isNull() | F.col("amount").isNull()).count() == 0
+
+
+def test_text_lines_parse_like_the_table(spark, scratch_dir):
+    from tessera.operators import accesslog as ops
+
+    path = os.path.join(scratch_dir, "logs")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-1.log"), "w", encoding="utf-8") as fh:
+        fh.write('203.0.113.9 - - [01/Mar/2024:00:00:01 +0000] "GET /x?y=1 HTTP/1.1" 200 10\n')
+        fh.write("not a log line\n")
+        fh.write('203.0.113.9 - - [01/Mar/2024:00:00:01 +0000] "GET /x?y=1 HTTP/1.1" 200 10\n')
+    lines = files.read_lines(spark, path)
+    assert lines.count() == 3
+    clean = ops.clean_lines(lines).collect()
+    assert len(clean) == 1 and clean[0].query_params == "y=1"
+
+
+def test_spread_only_small_scans(spark):
+    one = spark.range(0, 1000, 1, 1).toDF("id")
+    spread_out = spread(one, min_partitions=4)
+    assert spread_out.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+    many = spark.range(0, 1000, 1, 6).toDF("id")
+    assert spread(many, min_partitions=4) is many
