@@ -158,7 +158,7 @@ SENSOR_HOURLY_OUTLIERS_SQL = outliers_sql(
 )
 
 ENRICH_SENSOR_CHAIN_SQL = """
-SELECT r.sensor_id, CAST(r.ts AS TIMESTAMP) AS ts, r.value, s.site_code, s.kind, s.unit, s.installed_on,
+SELECT r.sensor_id, make_timestamp(epoch_us(r.ts)) AS ts, r.value, s.site_code, s.kind, s.unit, s.installed_on,
        t.site_name, t.city, t.region
 FROM sensor_readings r
 LEFT JOIN sensors s ON r.sensor_id = s.sensor_id

@@ -126,7 +126,7 @@ _TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0
 PARSED_SQL = f"""
 SELECT ip, timestamp_str, method, url, status_code, response_size,
        CASE WHEN regexp_matches(timestamp_str, '{_TIME_SHAPE}')
-            THEN CAST(try_strptime(timestamp_str, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) END AS timestamp
+            THEN make_timestamp(epoch_us(try_strptime(timestamp_str, '%d/%b/%Y:%H:%M:%S %z'))) END AS timestamp
 FROM (SELECT regexp_extract(value, '{LOG_LINE_PATTERN}', 1) AS ip,
              regexp_extract(value, '{LOG_LINE_PATTERN}', 2) AS timestamp_str,
              regexp_extract(value, '{LOG_LINE_PATTERN}', 3) AS method,
