@@ -102,8 +102,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     spreads even identical rows evenly and is reproducible on retry. A large input already
     splits into many partitions and is returned unchanged, with no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (such as a remote client) plans as is
+        return df
+    if partitions >= target:
         return df
     from pyspark.sql import functions as F
 
