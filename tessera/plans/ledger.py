@@ -23,10 +23,11 @@ def _holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "account_holders")
 
 
-def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _pairs(spark: SparkSession, tables_dir: str, with_pick: bool = True) -> DataFrame:
     """The per-(id, code) aggregate, computed once and stored: every ledger statistic is a
-    roll-up of it, and the plans below use it in several branches."""
-    return materialize(ledger_ops.pair_stats(_ledger(spark, tables_dir)), "ledger-pairs")
+    roll-up of it, and the plans below use it in several branches. Without the latest-entry
+    pick it is a hash aggregate; the pick (a struct holding text) needs a sort-based one."""
+    return materialize(ledger_ops.pair_stats(_ledger(spark, tables_dir), with_pick), "ledger-pairs")
 
 
 def customer_summary(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -43,22 +44,22 @@ def customer_profile(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
 def transaction_detail(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One row per entry and matching holder with the three statistics and flags."""
     ledger, holders = _ledger(spark, tables_dir), _holders(spark, tables_dir)
-    return ledger_ops.transaction_detail(ledger, holders, as_of, pairs=_pairs(spark, tables_dir))
+    return ledger_ops.transaction_detail(ledger, holders, as_of, pairs=_pairs(spark, tables_dir, with_pick=False))
 
 
 def max_amount_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the largest amount of its customer id."""
-    return ledger_ops.with_max_amount(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir))
+    return ledger_ops.with_max_amount(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir, with_pick=False))
 
 
 def latest_date_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the latest date of its (customer id, code) pair."""
-    return ledger_ops.with_latest_date(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir))
+    return ledger_ops.with_latest_date(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir, with_pick=False))
 
 
 def balance_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the exact balance of its code."""
-    return ledger_ops.with_balance(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir))
+    return ledger_ops.with_balance(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir, with_pick=False))
 
 
 def holder_age_flags(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
