@@ -162,3 +162,16 @@ def test_spread_only_small_scans(spark):
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
     many = spark.range(0, 1000, 1, 6).toDF("id")
     assert spread(many, min_partitions=4) is many
+
+
+def test_delimited_file_with_date_columns(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "semicolon")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write("code;opened;note\n0007;2024-02-29;a\n0008;\\N;\n0009;not a date;b\n")
+    df = files.read_csv_dates(spark, path, ["opened"], sep=";")
+    assert dict(df.dtypes) == {"code": "string", "opened": "date", "note": "string"}
+    rows = {r.code: (r.opened, r.note) for r in df.collect()}
+    assert rows["0007"] == (dt.date(2024, 2, 29), "a")
+    assert rows["0008"][0] is None
+    assert rows["0009"] == (None, "b")  # a value that is not a date reads as NULL
