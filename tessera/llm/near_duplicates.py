@@ -36,6 +36,7 @@ LEAST_EQUAL = 72
 BLOCK = 1024
 BLOCK_SHINGLES = 2_000_000
 COLUMNS = 4096
+SLOTS = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _A = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -225,7 +226,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     loose = materialize(loose, "loose-groups")
     parts = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
     sizes = loose.groupBy("component").agg(F.ceil(parts).cast("int").alias("parts"))
-    full = texts.select("text_key", "text").join(loose.select("text_key"), "text_key", "left_semi")
+    # At most SLOTS numbers are broadcast. They spare most texts the shuffle of the exact join.
+    slot = F.pmod("text_key", F.lit(SLOTS))
+    slots = F.broadcast(loose.select(slot.alias("slot")).distinct())
+    full = texts.select("text_key", "text", slot.alias("slot")).join(slots, "slot", "left_semi")
+    full = full.select("text_key", "text").join(loose.select("text_key"), "text_key", "left_semi")
     full = full.groupBy("text_key").agg(F.first("text").alias("text"))
     groups = _in_blocks(full.join(loose, "text_key").join(sizes, "component"), "component", F.col("parts"))
     confirmed = groups.select("task_key", "node", "text").mapInArrow(_confirmed_links, "a long, b long")

@@ -1,14 +1,17 @@
 """Tokenizer ids for whole texts, with repeated words encoded once.
 
-Neither vocabulary ever merges across a white-space boundary, so a text's ids are those of
-its pieces in order. Frequent pieces are kept with their ids for the life of the Python
-worker, up to a fixed number.
+Neither kind of vocabulary merges across white space, or between a letter and a comma or full
+stop after it. So a text's ids are those of its pieces in order. Pieces are kept with their ids
+for the life of the Python worker, up to a fixed number; a new word of letters only goes
+straight to the tokenizer's model, any other piece through the whole tokenizer.
 """
 
 from __future__ import annotations
 
 import re
+from codecs import charmap_decode
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -17,15 +20,25 @@ KEPT_PIECES = 1_000_000
 # A space starts a new piece if a visible ASCII character or one of U+00C0-U+07FF follows;
 # no white space lies in either range, so the tokenizer splits there too.
 _CUT = re.compile(r" (?=[!-~À-߿])")
-_KEPT_SPACE = re.compile(r" (?![!-~À-߿])")
+_UNEVEN = re.compile(r" (?![!-~À-߿])|(?<![^\W_])[.,]|[\x01\x02]")
+# Latin letters and digits that stay one when normalised and lower-cased (U+0130 does not).
+_UNEVEN_MARK = re.compile(r"(?<![0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])[.,]")
+_MARKS = {"\x01": ",", "\x02": "."}
+
+
+def _byte_letters() -> str:
+    """The character that byte-level vocabularies write for each byte."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [x for x in range(256) if x not in visible]
+    return "".join(chr(x if x in visible else 256 + hidden.index(x)) for x in range(256))
 
 
 class PieceEncoder:
     """Token ids of texts by a ``tokenizers`` file, as little-endian unsigned 32-bit bytes.
 
     ``spaced``: the vocabulary marks a word by the space before it (byte-level BPE); without
-    it, white space is dropped (BPE with word ends). Special tokens written out in a text are
-    ordinary text.
+    it, white space is dropped and A-Z lower-cased (BPE with word ends). Special tokens
+    written out in a text are ordinary text.
     """
 
     def __init__(self, path: str, spaced: bool):
@@ -33,21 +46,33 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.letters = _byte_letters()
         self.spaced = spaced
         self.kept: dict = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _piece(self, text: str) -> bytes:
+        """The ids of one piece, white space before it included."""
+        word = text[1:] if self.spaced and text[0] == " " else text
+        if word.isalpha() and (
+            self.spaced or word.isascii() or (word == word.lower() and is_normalized("NFC", word))
+        ):
+            tokens = self.model.tokenize(charmap_decode(text.encode(), "strict", self.letters)[0])
+            return np.array([x.id for x in tokens], "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, pieces: set) -> None:
         if len(self.kept) + len(pieces) > KEPT_PIECES:
             self.kept.clear()
-        pieces = list(pieces)
-        before = " " if self.spaced else ""
-        texts = [before + (x if self.spaced else x.decode()) for x in pieces]
-        self.kept.update(zip(pieces, self._ids(texts), strict=True))
+        for piece in pieces:
+            if not self.spaced:
+                text = piece.decode()
+            elif piece[:1] in _MARKS:
+                text = _MARKS[piece[0]] + piece[1:]
+            else:
+                text = " " + piece
+            self.kept[piece] = self._piece(text)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text; NULL and empty texts have none."""
@@ -55,10 +80,15 @@ class PieceEncoder:
             return b""
         head = b""
         if not self.spaced:
-            pieces = text.encode().split()
+            if not _UNEVEN_MARK.search(text):
+                text = text.replace(",", " ,").replace(".", " .")
+            pieces = text.encode().lower().split()
         else:
-            first, *pieces = (_CUT.split(text) if _KEPT_SPACE.search(text) else text.split(" "))
-            head = self._ids([first])[0] if first else b""
+            if _UNEVEN.search(text):
+                first, *pieces = _CUT.split(text)
+            else:
+                first, *pieces = text.replace(",", " \x01").replace(".", " \x02").split(" ")
+            head = self._piece(first) if first else b""
         ids = list(map(self.kept.get, pieces))
         if None in ids:
             self._learn({x for x, known in zip(pieces, ids, strict=True) if known is None})
