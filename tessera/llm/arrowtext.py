@@ -151,6 +151,29 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return running[first[1:]] - running[first[:-1]]
 
 
+def joined_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, pad: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's words with a space after each, behind ``pad`` line breaks and before one.
+
+    Returns the characters and, for each document, where its text starts and where it ends
+    (past the closing line break).
+    """
+    documents = len(first) - 1
+    lengths = ends - starts + 1
+    before = np.concatenate(([0], np.cumsum(lengths)))
+    begin = before[first[:-1]] + np.arange(documents) * (pad + 1) + pad
+    stop = begin + before[first[1:]] - before[first[:-1]] + 1
+    joined = np.full(before[-1] + documents * (pad + 1), 10, data.dtype)
+    if len(starts):
+        owner = np.repeat(np.arange(documents), np.diff(first))
+        place = np.arange(before[-1]) + np.repeat((owner * (pad + 1)) + pad, lengths)
+        source = np.arange(before[-1]) + np.repeat(starts - before[:-1], lengths)
+        joined[place] = data[np.minimum(source, len(data) - 1)]
+        joined[place[before[1:] - 1]] = 32
+    return joined, begin, stop
+
+
 class HashIndex:
     """Positions of 64-bit keys in a sorted array of their scrambled values.
 

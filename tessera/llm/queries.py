@@ -9,8 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import line_rules, near_duplicates, packed_tokens, packing
+from tessera.llm import (
+    language_id,
+    line_rules,
+    near_duplicates,
+    packed_tokens,
+    packing,
+    quality_model,
+    toxicity,
+)
+from tessera.llm.sampling import bounded_sample, fold
 from tessera.sources.storage import fresh_folder
 from tessera.sources.tables import table_path
 
@@ -43,3 +53,81 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and which document of each group stays."""
     found = near_duplicates.near_duplicates(documents(spark, tables_dir))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+LABEL_FOLDS = 5
+QUALITY_LEVEL = 0.3
+TOXICITY_LEVEL = 0.5
+
+
+def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """(doc_id, label) of the documents that models may learn from, once each."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    labels = labels.where(F.col(label).isNotNull() & (fold("doc_id", LABEL_FOLDS) != 0))
+    return labels.groupBy("doc_id").agg(F.max(label).alias(label))
+
+
+def quality_classifier(spark: SparkSession, tables_dir: str) -> quality_model.QualityModel:
+    """The quality model learned from good labelled documents and unlabelled ones.
+
+    At most twice ``quality_model.SAMPLE_ROWS`` documents of each kind are used.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    good = _labelled(spark, tables_dir, "quality").where("quality = 1").select("doc_id")
+    good = F.broadcast(bounded_sample(good, "doc_id", quality_model.SAMPLE_ROWS))
+    mixed = docs.where(fold("doc_id", LABEL_FOLDS) != 0)
+    mixed = bounded_sample(mixed, "doc_id", quality_model.SAMPLE_ROWS)
+    return quality_model.fit_quality_model(docs.join(good, "doc_id"), mixed)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document; fold 0 of the labels is never learned from."""
+    model = quality_classifier(spark, tables_dir)
+    scores = quality_model.score_quality(documents(spark, tables_dir), model)
+    return _predicted(scores, QUALITY_LEVEL)
+
+
+def _predicted(scores: DataFrame, level: float) -> DataFrame:
+    held_out = F.coalesce(fold("doc_id", LABEL_FOLDS) == 0, F.lit(False))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= level).cast("int").alias("predicted")
+    )
+
+
+def toxicity_tagger(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model learned from labelled documents.
+
+    At most twice ``toxicity.SAMPLE_ROWS`` documents of each kind are used.
+    """
+    labels = _labelled(spark, tables_dir, "toxic")
+    kinds = [bounded_sample(labels.where(F.col("toxic") == x), "doc_id", toxicity.SAMPLE_ROWS) for x in (0, 1)]
+    sample = F.broadcast(kinds[0].unionByName(kinds[1]))
+    return toxicity.fit_toxicity_model(documents(spark, tables_dir).select("doc_id", "text").join(sample, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; fold 0 of the labels is never learned from."""
+    model = toxicity_tagger(spark, tables_dir)
+    scores = toxicity.score_toxicity(documents(spark, tables_dir), model, with_spans=False)
+    return _predicted(scores, TOXICITY_LEVEL)
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> language_id.LanguageModel:
+    """The character models of all labelled languages.
+
+    At most twice ``language_id.SAMPLE_ROWS`` documents of each language are used.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    docs = docs.where(F.col("lang").isNotNull() & (fold("doc_id", LABEL_FOLDS) != 0))
+    sizes = docs.groupBy("lang").count()
+    share = F.least(F.lit(1.0), language_id.SAMPLE_ROWS / F.col("count"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
+    return language_id.fit_language_model(docs.join(sizes, "lang").where(place < share))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; fold 0 of the documents is never learned from."""
+    model = language_model(spark, tables_dir)
+    found = language_id.identify_language(documents(spark, tables_dir), model)
+    held_out = F.coalesce(fold("doc_id", LABEL_FOLDS) == 0, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
