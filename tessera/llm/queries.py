@@ -17,6 +17,7 @@ from tessera.llm import (
     near_duplicates,
     packed_tokens,
     packing,
+    ppm,
     quality_model,
     toxicity,
 )
@@ -131,3 +132,12 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify_language(documents(spark, tables_dir), model)
     held_out = F.coalesce(fold("doc_id", LABEL_FOLDS) == 0, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document; fold 2 of 7 is never learned from."""
+    docs = documents(spark, tables_dir)
+    scores = ppm.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    counts = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts)
