@@ -65,7 +65,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_key, bands and minima (lowest byte of each)."""
+    """doc_id, row_key, n_shingles, set_key, bands and minima (lowest byte of each)."""
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"))
@@ -81,16 +81,16 @@ def _signed(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
-                batch.column("text_key"),
+                batch.column("row_key"),
                 pa.array([len(x) for x in sets], pa.int64()),
                 pa.array(set_keys.view(np.int64)),
                 bands,
                 pa.array([x.tobytes() for x in low], pa.binary()),
             ],
-            ["doc_id", "text_key", "n_shingles", "set_key", "bands", "minima"],
+            ["doc_id", "row_key", "n_shingles", "set_key", "bands", "minima"],
         )
 
-    schema = "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, minima binary"
+    schema = "doc_id long, row_key long, n_shingles long, set_key long, bands array<long>, minima binary"
     return map_text(docs, "text", sign, schema)
 
 
@@ -195,20 +195,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Group documents whose 5-word shingle sets have a similarity of at least 0.75.
 
     One row for each input row: doc_id, n_shingles, component_id (the smallest id reachable
-    over links), kept (whether the row has that id), text_key and set_key. Words are runs of
+    over links), kept (whether the row has that id), row_key (a hash of id and text) and group_key
+    (one value for each component; NULL for a text without words). Words are runs of
     anything but ASCII white space with A-Z lower-cased. Empty and NULL texts are linked with
     nothing and kept. Rows with a NULL id take part; a component of NULL ids only has a NULL
     ``component_id`` and keeps no row. Other columns are not read.
     """
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
-    ).withColumn("text_key", F.xxhash64("text"))
+    ).withColumn("row_key", F.xxhash64("doc_id", "text"))
     signed = materialize(_signed(texts), "signatures")
     classes = signed.where("n_shingles > 0").groupBy(F.col("set_key").alias("node"))
     classes = materialize(
         classes.agg(
             F.min("doc_id").alias("least_id"),
-            F.min("text_key").alias("text_key"),
+            F.min("row_key").alias("row_key"),
             F.first("n_shingles").alias("n_shingles"),
             F.first("bands").alias("bands"),
             F.first("minima").alias("minima"),
@@ -222,29 +223,48 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = _in_blocks(members, "band", F.ceil(F.col("size") / BLOCK).cast("int"))
     likely = members.select("task_key", "node", "minima").mapInArrow(_likely_links, "a long, b long")
 
-    loose = connected_components(likely).join(classes.select("node", "text_key", "n_shingles"), "node")
+    loose = connected_components(likely).join(classes.select("node", "row_key", "n_shingles"), "node")
     loose = materialize(loose, "loose-groups")
     parts = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
     sizes = loose.groupBy("component").agg(F.ceil(parts).cast("int").alias("parts"))
     # At most SLOTS numbers are broadcast. They spare most texts the shuffle of the exact join.
-    slot = F.pmod("text_key", F.lit(SLOTS))
+    slot = F.pmod("row_key", F.lit(SLOTS))
     slots = F.broadcast(loose.select(slot.alias("slot")).distinct())
-    full = texts.select("text_key", "text", slot.alias("slot")).join(slots, "slot", "left_semi")
-    full = full.select("text_key", "text").join(loose.select("text_key"), "text_key", "left_semi")
-    full = full.groupBy("text_key").agg(F.first("text").alias("text"))
-    groups = _in_blocks(full.join(loose, "text_key").join(sizes, "component"), "component", F.col("parts"))
+    full = texts.select("row_key", "text", slot.alias("slot")).join(slots, "slot", "left_semi")
+    full = full.select("row_key", "text").join(loose.select("row_key"), "row_key", "left_semi")
+    full = full.groupBy("row_key").agg(F.first("text").alias("text"))
+    groups = _in_blocks(full.join(loose, "row_key").join(sizes, "component"), "component", F.col("parts"))
     confirmed = groups.select("task_key", "node", "text").mapInArrow(_confirmed_links, "a long, b long")
 
     joined = connected_components(confirmed).join(classes.select("node", "least_id"), "node")
     joined = materialize(joined, "components")
     names = joined.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    linked = joined.join(names, "component").select("node", "component_id")
+    linked = joined.join(names, "component").select("node", "component", "component_id")
     named = classes.join(linked, "node", "left").select(
-        F.col("node").alias("set_key"), F.coalesce("component_id", "least_id").alias("component_id")
+        F.col("node").alias("set_key"),
+        F.coalesce("component", "node").alias("group_key"),
+        F.coalesce("component_id", "least_id").alias("component_id"),
     )
-    rows = signed.select("doc_id", "text_key", "n_shingles", "set_key")
+    rows = signed.select("doc_id", "row_key", "n_shingles", "set_key")
     words_in = F.col("n_shingles") > 0
-    empty = rows.where(~words_in).withColumn("component_id", F.col("doc_id"))
+    empty = rows.where(~words_in).withColumn("group_key", F.lit(None).cast("long"))
+    empty = empty.withColumn("component_id", F.col("doc_id"))
     found = rows.where(words_in).join(named, "set_key").unionByName(empty)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), ~words_in)
-    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "text_key", "set_key")
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "row_key", "group_key")
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, all columns unchanged.
+
+    The row with the smallest id stays; rows without an id come last, and equal rows count as
+    copies. Texts without words are in no group and all stay, repeated rows of them once.
+    """
+    found = near_duplicates(docs, id_column, text_column)
+    best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("best")
+    first = found.where(F.col("group_key").isNotNull()).groupBy("group_key").agg(best).select("best.row_key")
+    stay = first.unionByName(found.where(F.col("group_key").isNull()).select("row_key"))
+    key = F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    rows = docs.select(key.alias("row_key"), F.struct(*docs.columns).alias("row"))
+    rows = rows.join(stay, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return rows.select("row.*")

@@ -26,7 +26,7 @@ from tessera.llm.arrowtext import HashIndex, Words, joined_words, slices, sums,
 from tessera.sources.storage import materialize
 
 DEPTH = 5
-LEAST_SHARE = 2e-7
+LEAST_SHARE = 5e-7
 FREQUENT_SHARE = 1e-6
 MERGED_KEYS = 3_000_000
 

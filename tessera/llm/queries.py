@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tessera.llm import (
     language_id,
     line_rules,
+    mixing,
     near_duplicates,
     packed_tokens,
     packing,
     ppm,
+    projected_neighbours,
     quality_model,
     toxicity,
 )
@@ -141,3 +143,30 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     counts = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", held_out.alias("held_out"), *counts)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return projected_neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+#: The bulk crawl is one domain, everything else is curated; languages and domains have targets,
+#: the sources of one language share evenly.
+CRAWLED_SOURCES = ["src0"]
+DOMAIN_WEIGHTS = {("crawl",): 0.3, ("curated",): 0.7}
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+MAX_EPOCHS = 2
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """Documents drawn so that their words follow the target weights of domains and languages."""
+    domain = F.when(F.col("source").isin(CRAWLED_SOURCES), "crawl").otherwise("curated")
+    levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    languages = {(*x, lang): weight for x in DOMAIN_WEIGHTS for lang, weight in LANGUAGE_WEIGHTS.items()}
+    return mixing.mix_sources(docs, levels, DOMAIN_WEIGHTS | languages, max_epochs=MAX_EPOCHS)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the mixture draws, in which epoch."""
+    return mixed(documents(spark, tables_dir)).select("doc_id", "lang", "source", "epoch")
