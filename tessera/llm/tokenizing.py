@@ -2,7 +2,8 @@
 
 Neither kind of vocabulary merges across white space, or between a letter and a comma or full
 stop after it. So a text's ids are those of its pieces in order. Pieces are kept with their ids
-for the life of the Python worker, up to a fixed number; a new word of letters only goes
+for the life of the Python worker in two generations of a fixed number each; when the younger
+is full, the older is dropped and pieces still in use move up. A new word of letters only goes
 straight to the tokenizer's model, any other piece through the whole tokenizer.
 """
 
@@ -15,7 +16,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 700_000
 
 # A space starts a new piece if a visible ASCII character or one of U+00C0-U+07FF follows;
 # no white space lies in either range, so the tokenizer splits there too.
@@ -51,6 +52,7 @@ class PieceEncoder:
         self.letters = _byte_letters()
         self.spaced = spaced
         self.kept: dict = {}
+        self.older: dict = {}
 
     def _piece(self, text: str) -> bytes:
         """The ids of one piece, white space before it included."""
@@ -64,8 +66,11 @@ class PieceEncoder:
 
     def _learn(self, pieces: set) -> None:
         if len(self.kept) + len(pieces) > KEPT_PIECES:
-            self.kept.clear()
+            self.older, self.kept = self.kept, {}
         for piece in pieces:
+            if known := self.older.get(piece):
+                self.kept[piece] = known
+                continue
             if not self.spaced:
                 text = piece.decode()
             elif piece[:1] in _MARKS:
@@ -93,7 +98,7 @@ class PieceEncoder:
         if None in ids:
             self._learn({x for x, known in zip(pieces, ids, strict=True) if known is None})
             ids = list(map(self.kept.get, pieces))
-            if None in ids:  # the store was emptied to make room
+            if None in ids:  # a new generation began
                 self._learn(set(pieces))
                 ids = [self.kept[x] for x in pieces]
         return head + b"".join(ids)
