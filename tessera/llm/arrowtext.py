@@ -2,7 +2,7 @@
 
 Spark hands a task its rows as Arrow batches. The helpers here look at a batch's text column
 as one byte buffer, so words are found and hashed for thousands of documents at once without
-a Python loop. Batches are cut into slices of a few megabytes of text, which bounds a task's
+a Python loop. Batches are cut into slices of a megabyte of text, which bounds a task's
 memory whatever the number of rows; one very long document forms a slice of its own.
 NULL texts count as empty.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -28,7 +28,7 @@ from tessera.sources.storage import materialize
 DEPTH = 5
 LEAST_SHARE = 5e-7
 FREQUENT_SHARE = 1e-6
-MERGED_KEYS = 3_000_000
+GATHERED_KEYS = 2_000_000
 
 
 def _low(keys: np.ndarray, characters: int) -> np.ndarray:
@@ -52,7 +52,7 @@ def _sequences(found: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Tally:
-    """Counts of 64-bit keys, merged whenever many have gathered."""
+    """Counts of 64-bit keys; equal keys of different parts are merged on demand."""
 
     def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
@@ -78,7 +78,7 @@ class _Tally:
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts: kind 0 for words, kind 1 for byte sequences, of one task's texts."""
-    tallies = [_Tally(), _Tally()]
+    tallies, full = [_Tally(), _Tally()], False
 
     def flush() -> Iterator[pa.RecordBatch]:
         for kind, tally in enumerate(tallies):
@@ -92,10 +92,12 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = words(part.column("text"), lower=True)
             for tally, keys in zip(tallies, (found.hashes(), _sequences(found)[0]), strict=True):
                 tally.add(keys)
-                if tally.held > MERGED_KEYS:
+                if tally.held > GATHERED_KEYS:
                     tally.merged()
-            if sum(x.held for x in tallies) > 2 * MERGED_KEYS:
+                    full |= tally.held > GATHERED_KEYS // 2
+            if full:
                 yield from flush()
+                full = False
     yield from flush()
 
 
