@@ -125,7 +125,8 @@ def language_model(spark: SparkSession, tables_dir: str) -> language_id.Language
     sizes = docs.groupBy("lang").count()
     share = F.least(F.lit(1.0), language_id.SAMPLE_ROWS / F.col("count"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
-    return language_id.fit_language_model(docs.join(sizes, "lang").where(place < share))
+    # One row for each language code.
+    return language_id.fit_language_model(docs.join(F.broadcast(sizes), "lang").where(place < share))
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
