@@ -6,8 +6,8 @@ byte never followed there, the coder escapes to the next shorter context, at a p
 from how many different bytes have followed (method C), and the bytes already ruled out are
 excluded from the shorter context's counts.
 
-Counts cover all training text. Sequences with less than ``LEAST_SHARE`` of it are pruned, so
-the trie that each task receives has at most ``1 / LEAST_SHARE`` entries at each depth however
+Counts cover all training text. Sequences with less than ``LEAST_SHARE`` of it are pruned and
+what they held counts towards the escape from their context, so the trie that each task receives has at most ``1 / LEAST_SHARE`` entries at each depth however
 large the corpus is.
 """
 
@@ -26,7 +26,7 @@ from tessera.llm.arrowtext import HashIndex, Words, joined_words, slices, sums,
 from tessera.sources.storage import materialize
 
 DEPTH = 5
-LEAST_SHARE = 5e-7
+LEAST_SHARE = 2e-7
 FREQUENT_SHARE = 1e-6
 GATHERED_KEYS = 2_000_000
 
@@ -118,30 +118,41 @@ class _Level:
 
 
 class Trie:
-    """Escape estimates and exclusions for counted byte sequences of 1 to ``DEPTH + 1`` bytes."""
+    """Escape estimates and exclusions for counted byte sequences of 1 to ``DEPTH + 1`` bytes.
 
-    def __init__(self, sequences: list[np.ndarray], counts: list[np.ndarray]):
+    ``totals`` holds, for each length, the contexts and how many bytes followed them in all,
+    those of pruned sequences included.
+    """
+
+    def __init__(
+        self,
+        sequences: list[np.ndarray],
+        counts: list[np.ndarray],
+        totals: list[tuple[np.ndarray, np.ndarray]],
+    ):
         self.levels: list[_Level] = []
         shorter = None
         with np.errstate(divide="ignore", invalid="ignore"):
-            for depth, (keys, count) in enumerate(zip(sequences, counts, strict=True)):
+            for depth, (keys, count, (followed, number)) in enumerate(zip(sequences, counts, totals, strict=True)):
                 context, at = np.unique(keys >> np.uint64(8), return_inverse=True)
-                total, kinds = np.bincount(at, count, len(context)), np.bincount(at, minlength=len(context))
+                kinds = np.bincount(at, minlength=len(context))
+                total = number[HashIndex(followed).find(context)]
+                pruned = total - np.bincount(at, count, len(context))
                 below = np.zeros(len(context))
                 below_escape = np.zeros(len(context))
                 if shorter is not None:
-                    index, number, parents, all_total, all_kinds = shorter
-                    excluded = np.bincount(at, number[index.find(_low(keys, depth))], len(context))
+                    index, held, parents, all_total, all_kinds, all_pruned = shorter
+                    excluded = np.bincount(at, held[index.find(_low(keys, depth))], len(context))
                     parent = parents.find(_low(context, depth - 1))
                     rest = all_kinds[parent] - kinds
                     below = all_total[parent] - excluded + rest
+                    rest = rest + all_pruned[parent]
                     below_escape = np.where(rest > 0, np.log(rest / below), 0.0)
                 index, parents = HashIndex(keys), HashIndex(context)
                 plain = np.log(count / (total + kinds)[at])
-                self.levels.append(
-                    _Level(index, plain, np.log(count), parents, np.log(kinds / (total + kinds)), np.log(below), below_escape)
-                )
-                shorter = index, count, parents, total, kinds
+                escape = np.log((kinds + pruned) / (total + kinds))
+                self.levels.append(_Level(index, plain, np.log(count), parents, escape, np.log(below), below_escape))
+                shorter = index, count, parents, total, kinds, pruned
         root = len(sequences[0]) if sequences else 0
         self.unseen = -np.log(max(1, 256 - root))
 
@@ -197,10 +208,18 @@ def score_texts(docs: DataFrame, trained: DataFrame, id_column: str = "doc_id",
     low = F.explode(F.array(*(F.struct(F.lit(x).alias("size"), F.col("key").bitwiseAND((1 << 8 * x) - 1).alias("key"))
                               for x in range(1, DEPTH + 2))))
     nodes = sequences.select(low.alias("x"), "n").groupBy("x.size", "x.key").agg(F.sum("n").alias("n"))
-    nodes = nodes.where(F.col("n") >= LEAST_SHARE * n_bytes).toArrow()
-    size, key, n = (nodes.column(x).to_numpy() for x in ("size", "key", "n"))
-    at = [size == x for x in range(1, DEPTH + 2)]
-    trie = Trie([key[x].astype(np.uint64) for x in at], [n[x] for x in at]) if n_bytes else Trie([], [])
+    nodes = materialize(nodes, "trie-nodes")
+    context = F.shiftrightunsigned("key", 8).alias("key")
+
+    def by_size(counted: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Keys and counts of the rows that reach the least share, for each length."""
+        table = counted.where(F.col("n") >= LEAST_SHARE * n_bytes).toArrow()
+        size, key, n = (table.column(x).to_numpy() for x in ("size", "key", "n"))
+        return [(key[size == x].astype(np.uint64), n[size == x]) for x in range(1, DEPTH + 2)]
+
+    kept = by_size(nodes) if n_bytes else []
+    totals = by_size(nodes.groupBy("size", context).agg(F.sum("n").alias("n"))) if n_bytes else []
+    trie = Trie([x[0] for x in kept], [x[1] for x in kept], totals)
     known = HashIndex(frequent.column("key").to_numpy().view(np.uint64)), frequent.column("n").to_numpy()
     model = docs.sparkSession.sparkContext.broadcast((trie, known))
 
