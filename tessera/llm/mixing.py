@@ -108,13 +108,15 @@ def mix_sources(
     filled = rows.where("part > 0").groupBy(*leaf_slice, "part").agg(F.sum("tokens").alias("held"))
     before = Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     filled = filled.withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
-    filled = filled.where(F.col("before") < F.col("part"))
+    filled = filled.where((F.col("before") < F.col("part")) & (F.col("before") + F.col("held") >= F.col("part")))
+    # One row for each leaf: the slice in which its budget runs out.
+    last = F.broadcast(filled.groupBy(*names).agg(F.min("slice").alias("last"), F.min("before").alias("before")))
 
     whole = rows.where("whole > 0").withColumn(epoch_column, F.explode(F.sequence(F.lit(0), F.col("whole") - 1)))
-    same = [F.col(f"d.{x}").eqNullSafe(F.col(f"f.{x}")) for x in leaf_slice]
-    some = rows.where("part > 0").alias("d").join(filled.alias("f"), same).select("d.*", "before", "held")
-    inside = some.where(F.col("before") + F.col("held") <= F.col("part"))
-    cut = some.where(F.col("before") + F.col("held") > F.col("part"))
+    same = [F.col(f"d.{x}").eqNullSafe(F.col(f"l.{x}")) for x in names]
+    some = rows.where("part > 0").alias("d").join(last.alias("l"), same).select("d.*", "before", "last")
+    inside = some.where(F.col("slice") < F.col("last"))
+    cut = some.where(F.col("slice") == F.col("last"))
     up_to = Window.partitionBy(*names).orderBy("order", "row_key").rowsBetween(Window.unboundedPreceding, -1)
     cut = cut.withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(up_to), F.lit(0)))
     some = inside.unionByName(cut.where(F.col("before") < F.col("part"))).withColumn(epoch_column, F.col("whole"))
