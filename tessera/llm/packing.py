@@ -26,7 +26,8 @@ from tessera.sources.storage import materialize
 OPEN_WINDOWS = 64
 LEAST_CUT = 8
 MERGED_TASKS = 64
-FLUSH_ROWS = 2048
+FLUSH_ROWS = 1024
+KEPT_PIECES = 250_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -147,7 +148,8 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        encoder, windows, rows = piece_encoder(tokenizer_path, spaced), OpenWindows(size), _Rows(task << 32)
+        encoder = piece_encoder(tokenizer_path, spaced, KEPT_PIECES)
+        windows, rows = OpenWindows(size), _Rows(task << 32)
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = np.frombuffer(encoder.encode(text.as_py()) + end, "<u4").astype(np.int32)

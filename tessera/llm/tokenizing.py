@@ -42,7 +42,7 @@ class PieceEncoder:
     written out in a text are ordinary text.
     """
 
-    def __init__(self, path: str, spaced: bool):
+    def __init__(self, path: str, spaced: bool, kept_pieces: int = KEPT_PIECES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -50,7 +50,7 @@ class PieceEncoder:
         self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.letters = _byte_letters()
-        self.spaced = spaced
+        self.spaced, self.kept_pieces = spaced, kept_pieces
         self.kept: dict = {}
         self.older: dict = {}
 
@@ -65,7 +65,7 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, pieces: set) -> None:
-        if len(self.kept) + len(pieces) > KEPT_PIECES:
+        if len(self.kept) + len(pieces) > self.kept_pieces:
             self.older, self.kept = self.kept, {}
         for piece in pieces:
             if known := self.older.get(piece):
@@ -105,6 +105,6 @@ class PieceEncoder:
 
 
 @cache
-def piece_encoder(path: str, spaced: bool) -> PieceEncoder:
+def piece_encoder(path: str, spaced: bool, kept_pieces: int = KEPT_PIECES) -> PieceEncoder:
     """One encoder for each tokenizer file and Python worker."""
-    return PieceEncoder(path, spaced)
+    return PieceEncoder(path, spaced, kept_pieces)

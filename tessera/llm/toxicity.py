@@ -21,11 +21,12 @@ from tessera.llm.arrowtext import Words, map_text, mix, span_hashes, utf8, words
 SAMPLE_ROWS = 12_000
 BEGINNINGS = (4, 5, 6)
 FEATURES = 1 << 20
-LEAST_DOCUMENTS = 4
+LEAST_DOCUMENTS = 6
 LEAST_RATIO = 25.0
 AROUND = 8
-CLEAN_WINDOWS = 3
-STEPS = 150
+CLEAN_WINDOWS = 1
+MOST_WINDOWS = 40_000
+STEPS = 100
 SEGMENT = 512
 OVERLAP = 64
 SPAN_LEVEL = 0.5
@@ -170,7 +171,7 @@ def fit_toxicity_model(docs: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of labelled documents: columns text and toxic (0 or 1).
 
     What reaches the driver is bounded by the sample: the features that mark toxic documents,
-    a few short windows of feature numbers for each document, and one number for each document.
+    ``MOST_WINDOWS`` short windows of feature numbers, and one number for each document.
     Without documents of both kinds no word is toxic and every text scores low.
     """
     docs = docs.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("long").alias("toxic"))
@@ -197,7 +198,7 @@ def fit_toxicity_model(docs: DataFrame) -> ToxicityModel:
         rows = np.concatenate((places[at].reshape(len(at), -1), marked[at]), axis=1).astype(np.int32)
         return pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.int32()))], ["window"])
 
-    table = map_text(docs, "text", cut, "window array<int>").limit(8 * SAMPLE_ROWS).toArrow()
+    table = map_text(docs, "text", cut, "window array<int>").limit(MOST_WINDOWS).toArrow()
     rows = table.column(0).combine_chunks().values.to_numpy().reshape(table.num_rows, -1)
     model = _train(rows[:, :-length].reshape(len(rows), length, -1), rows[:, -length:])
 
