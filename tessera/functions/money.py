@@ -28,8 +28,14 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def exact_amount(c: Column | str) -> Column:
-    """The amount as an exact decimal; NaN, NULL and values that do not fit give NULL."""
-    return nan_to_null(c).try_cast(EXACT_MONEY)
+    """The amount as an exact decimal; NaN and NULL give NULL.
+
+    An amount that does not fit (1e20 or more, or infinite) raises an error when the query
+    runs, as leaving it out would make an exact sum wrong.
+    """
+    amount = nan_to_null(c)
+    too_large = F.raise_error(F.concat(F.lit("amount is too large for an exact sum: "), amount.cast("string")))
+    return F.coalesce(amount.try_cast(EXACT_MONEY), F.when(amount.isNotNull(), too_large.cast(EXACT_MONEY)))
 
 
 def exact_sum(c: Column | str) -> Column:

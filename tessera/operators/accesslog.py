@@ -31,13 +31,8 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def valid(parsed: DataFrame) -> DataFrame:
     """Rows with a readable time and non-empty method, url and status code."""
-    return parsed.where(
-        F.col("ip").isNotNull()
-        & F.col("timestamp").isNotNull()
-        & (F.col("method") != "")
-        & (F.col("url") != "")
-        & (F.col("status_code") != "")
-    )
+    shortest = F.least(*(F.length(F.coalesce(name, F.lit(""))) for name in ("status_code", "url", "method")))
+    return parsed.dropna(subset=["timestamp"]).where(shortest > 0)
 
 
 def clean(parsed: DataFrame) -> DataFrame:

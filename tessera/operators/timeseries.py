@@ -51,6 +51,10 @@ def _windowed(df: DataFrame, time_col: str, group_cols: Sequence[str], metric: C
     )
 
 
+# Relative size of what rounding adds to an average of doubles.
+ROUNDING = 1e-12
+
+
 def window_stats(
     df: DataFrame,
     time_col: str,
@@ -102,20 +106,23 @@ def window_partials(
 def merge_partials(partials: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Combine window parts under coarser groups into the three statistics.
 
-    Uses the pairwise-merge identity M2 = sum(M2_i) + sum(n_i * mean_i^2) - n * mean^2, with
-    the mean of means weighted by counts; a group whose parts hold no value gets NULLs.
+    The group's mean comes first, then M2 = sum(M2_i + n_i * (mean_i - mean)^2): no two large
+    numbers are subtracted, so small deviations around a large mean stay exact. A group whose
+    parts hold no value gets NULLs.
     """
     group_cols = list(group_cols)
-    merged = partials.groupBy(*group_cols, "_w").agg(
+    whole = Window.partitionBy(*group_cols, "_w")
+    mean = F.sum(F.col("_n") * F.col("_mean")).over(whole) / F.nullif(F.sum("_n").over(whole), F.lit(0))
+    shifted = partials.withColumn("_all", mean)
+    apart = F.col("_mean") - F.col("_all")
+    merged = shifted.groupBy(*group_cols, "_w").agg(
         F.sum("_n").alias("n"),
         F.sum("_sum").alias("s"),
-        F.sum(F.col("_n") * F.col("_mean")).alias("nm"),
-        F.sum(F.col("_m2")).alias("m2"),
-        F.sum(F.col("_n") * F.col("_mean") * F.col("_mean")).alias("nmm"),
+        F.max("_all").alias("mean"),
+        F.sum(F.col("_m2") + F.col("_n") * apart * apart).alias("m2"),
     )
-    mean = F.col("nm") / F.col("n")
-    m2 = F.col("m2") + F.col("nmm") - F.col("n") * mean * mean
-    var = F.greatest(m2, F.lit(0.0)) / (F.col("n") - 1)
+    mean = F.col("mean")
+    var = F.col("m2") / F.nullif(F.col("n") - 1, F.lit(0))
     return merged.select(
         *group_cols,
         F.col("_w.start").alias("window_start"),
@@ -142,8 +149,11 @@ def rolling_stats(stats: DataFrame, group_cols: Sequence[str], n: int) -> DataFr
 
 def flag_outliers(rolled: DataFrame, threshold: float) -> DataFrame:
     """Add ``is_outlier``: |avg - rolling_avg| > threshold * rolling_stddev, strictly; false
-    when any of them is NULL."""
-    far = F.abs(F.col("avg_metric") - F.col("rolling_avg")) > F.lit(float(threshold)) * F.col("rolling_stddev")
+    when any of them is NULL. A gap that is only rounding noise of the averages is none, so a
+    constant series has no outliers."""
+    gap = F.abs(F.col("avg_metric") - F.col("rolling_avg"))
+    noise = ROUNDING * F.greatest(F.abs("avg_metric"), F.abs("rolling_avg"))
+    far = (gap > F.lit(float(threshold)) * F.col("rolling_stddev")) & (gap > noise)
     return rolled.select("*", F.coalesce(far, F.lit(False)).alias("is_outlier"))
 
 

@@ -50,9 +50,29 @@ def last_committed(spark: SparkSession, store_dir: str) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
-def _commit(spark: SparkSession, store_dir: str, batch_id: int) -> None:
+def _commit(spark: SparkSession, store_dir: str, batch_id: int, step: str = "commits") -> None:
     marker = spark.createDataFrame([(int(batch_id),)], _COMMIT_SCHEMA)
-    marker.write.mode("overwrite").parquet(f"{store_dir}/commits/batch={int(batch_id)}")
+    marker.write.mode("overwrite").parquet(f"{store_dir}/{step}/batch={int(batch_id)}")
+
+
+def _marked(spark: SparkSession, store_dir: str, batch_id: int, step: str = "commits") -> bool:
+    """Whether the batch has finished the given step."""
+    try:
+        marks = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store_dir}/{step}/batch={int(batch_id)}")
+        return not marks.isEmpty()
+    except Exception as err:
+        if _path_missing(err):
+            return False
+        raise
+
+
+def _is_merged(spark: SparkSession, store_dir: str, batch_id: int, done: int | None) -> bool:
+    """Whether the batch was merged before; an older number that never was raises an error."""
+    if done is None or batch_id > done:
+        return False
+    if not _marked(spark, store_dir, batch_id):
+        raise ValueError(f"batch {batch_id} was never merged, but batch {done} was; give it a higher number")
+    return True
 
 
 def _merge_pairs(pairs: DataFrame) -> DataFrame:
@@ -84,7 +104,7 @@ class LedgerSummaryStore:
     def merge(self, entries: DataFrame, batch_id: int) -> bool:
         """Merge one batch of ledger entries; False when it was already merged."""
         done = last_committed(self.spark, self.store_dir)
-        if done is not None and batch_id <= done:
+        if _is_merged(self.spark, self.store_dir, batch_id, done):
             return False
         fresh = ledger_ops.pair_stats(entries)
         if done is not None:
@@ -107,21 +127,32 @@ class LedgerSummaryStore:
 
 def merge_log_batch(spark: SparkSession, archive_root: str, store_dir: str, lines: DataFrame, batch_id: int) -> bool:
     """Add one batch of raw access-log lines to the day-partitioned archive; False when the
-    batch was already merged. Only the days the batch touches are rewritten."""
+    batch was already merged. Only the days the batch touches are rewritten.
+
+    The new state of those days is staged in full before the archive changes. After a stop in
+    between, the next call for the batch repeats the swap from the staged copy and does not
+    read the archive, whose days may be half replaced.
+    """
     store_dir = store_dir.rstrip("/")
-    done = last_committed(spark, store_dir)
-    if done is not None and batch_id <= done:
+    if _is_merged(spark, store_dir, batch_id, last_committed(spark, store_dir)):
         return False
+    staging = f"{store_dir}/staging/batch={int(batch_id)}"
+    if not _marked(spark, store_dir, batch_id, "staged"):
+        _stage_log_batch(spark, archive_root, staging, lines)
+        _commit(spark, store_dir, batch_id, "staged")
+    write_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(staging), archive_root, mode="overwrite", dynamic=True)
+    _commit(spark, store_dir, batch_id)
+    return True
+
+
+def _stage_log_batch(spark: SparkSession, archive_root: str, staging: str, lines: DataFrame) -> None:
+    """Write the days that the batch touches as they will be with its rows."""
     rows = log_ops.with_archive_date(log_ops.clean_lines(spread(lines))).persist()
     try:
         # The few days the batch touches come to the driver as a list of dates (never rows),
         # so only those day folders are listed and read.
         days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
         merged = read_archive_days(spark, archive_root, days).unionByName(rows)
-        staging = f"{store_dir}/staging/batch={int(batch_id)}"
         merged.dropDuplicates(list(PARSED_COLUMNS)).write.mode("overwrite").parquet(staging)
     finally:
         rows.unpersist()
-    write_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(staging), archive_root, mode="overwrite", dynamic=True)
-    _commit(spark, store_dir, batch_id)
-    return True

@@ -88,7 +88,7 @@ def enrich_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     Holders grow with the data, so their join is the balanced shuffle join; the rate table
     is a fixed reference list and is broadcast. Keys compare exactly.
     """
-    rates = read_table(spark, tables_dir, "currency_rates").dropDuplicates(["currency", "rate_date"])
+    rates = read_table(spark, tables_dir, "currency_rates")
     return enrich(
         _ledger(spark, tables_dir),
         [

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.sources.storage import materialize
+
 # Currencies and transaction types of the bank's ledger export, in the export's order.
 CURRENCIES = ("EUR", "USD", "GBP", "JPY", "MXN")
 TXN_TYPES = ("Retirada Efectivo", "Tarjeta", "Transferencia", "Bizum")
@@ -95,7 +97,9 @@ def index_distinct(df: DataFrame, column: str, partitions: int | None = None) ->
     """
     partitions = partitions or max(8, df.sparkSession.sparkContext.defaultParallelism)
     distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
+    # Stored once, as both branches below must see the same ranges.
     ranged = distinct.repartitionByRange(partitions, column).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged, "code-ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

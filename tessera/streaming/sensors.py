@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampType
-from pyspark.sql.window import Window
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from tessera.functions.money import nan_to_null
 from tessera.operators.timeseries import flag_outliers, rolling_stats
 from tessera.sources.tables import READING_SCHEMA
 from tessera.streaming.common import (
-    BATCH,
-    batch_path,
     latest_per_key,
     read_batches,
     read_stream,
@@ -31,15 +28,6 @@ STATS_SCHEMA = StructType(
         StructField("stddev_metric", DoubleType(), True),
     ]
 )
-OUTLIER_SCHEMA = StructType(
-    list(STATS_SCHEMA.fields)
-    + [
-        StructField("rolling_avg", DoubleType(), True),
-        StructField("rolling_sum", DoubleType(), True),
-        StructField("rolling_stddev", DoubleType(), True),
-        StructField("is_outlier", BooleanType(), True),
-    ]
-)
 _STATS = ["window_end", "avg_metric", "sum_metric", "stddev_metric"]
 
 
@@ -86,43 +74,19 @@ def window_stats_result(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_outlier_stream(
     spark: SparkSession,
     source_dir: str,
-    state_dir: str,
+    checkpoint_dir: str,
     output_dir: str,
     duration: str = "1 hour",
-    n: int = 12,
-    threshold: float = 2.0,
-    lateness: str = "3 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Rolling baselines and outlier flags per sensor over closed windows.
+    """Keep the window statistics that ``outlier_result`` flags, however late readings arrive.
 
-    A window closes once the watermark (latest reading time minus ``lateness``) passes its
-    end; readings later than that are left out by design. Each micro-batch takes the windows
-    that closed, prepends the last ``n - 1`` closed windows of each sensor (the tail, kept
-    per batch under ``state_dir``), computes the rolling frame and writes the flags of the
-    new windows. State stays at ``n - 1`` windows per sensor however long the stream runs.
+    A late reading changes its window and so the baseline of later ones; the flags are
+    therefore computed from the current windows when they are asked for.
     """
-    if n < 1:
-        raise ValueError("the rolling frame must hold at least one window")
-    readings = read_stream(spark, source_dir, READING_SCHEMA).withWatermark("ts", lateness)
-    closed = _window_aggregate(readings, duration)
-    tails = f"{state_dir.rstrip('/')}/tail"
+    return start_window_stats_stream(spark, source_dir, checkpoint_dir, output_dir, duration, available_now)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        new = batch.select(*[f.name for f in STATS_SCHEMA.fields]).withColumn("_new", F.lit(True))
-        earlier = read_batches(session, tails, STATS_SCHEMA).where(F.col(BATCH) < batch_id)
-        previous = earlier.where(F.col(BATCH) == earlier.agg(F.max(BATCH)).scalar()).drop(BATCH)
-        combined = previous.withColumn("_new", F.lit(False)).unionByName(new)
-        flagged = flag_outliers(rolling_stats(combined, ["sensor_id"], n), threshold)
-        write_batch(flagged.where("_new").drop("_new"), output_dir, batch_id)
-        recent = Window.partitionBy("sensor_id").orderBy(F.col("window_start").desc())
-        tail = combined.withColumn("_r", F.row_number().over(recent)).where(F.col("_r") < n).drop("_r", "_new")
-        tail.write.mode("overwrite").parquet(batch_path(tails, batch_id))
-
-    return start(closed, f"{state_dir.rstrip('/')}/checkpoint", publish, output_mode="append", available_now=available_now)
-
-
-def outlier_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All flagged windows written so far."""
-    return read_batches(spark, output_dir, OUTLIER_SCHEMA).drop(BATCH)
+
+def outlier_result(spark: SparkSession, output_dir: str, n: int = 12, threshold: float = 2.0) -> DataFrame:
+    """Every window so far with its rolling baseline over ``n`` windows and outlier flag."""
+    return flag_outliers(rolling_stats(window_stats_result(spark, output_dir), ["sensor_id"], n), threshold)

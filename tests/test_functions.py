@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.money import exact_sum, nan_to_null, to_cents
@@ -49,3 +50,9 @@ def test_names_and_ages(spark):
         full_name().alias("n"), age_floor("birth_date", "2025-01-01").alias("f"), age_nearest("birth_date", "2025-01-01").alias("r")
     ).collect()
     assert [tuple(r) for r in rows] == [("Ana  Ruiz", 29, 30), ("  ", None, None)]
+
+
+def test_an_amount_that_does_not_fit_is_an_error(spark):
+    for amount in ("1e20", "double('infinity')"):
+        with pytest.raises(Exception, match="too large"):
+            spark.sql(f"SELECT double({amount}) AS a").select(exact_sum("a")).collect()

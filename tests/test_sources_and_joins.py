@@ -24,22 +24,22 @@ from tessera.sources.synthetic import (
 from tessera.sources.tables import LEDGER_SCHEMA, spread
 
 
-def sales(spark):
-    return spark.createDataFrame([(1, "A", 10), (2, "B", 20), (3, "C", 30)], "sale_id long, client string, total long")
+def parcels(spark):
+    rows = [("p-7", "north", 1.5), ("p-8", "quay", 0.4), ("p-9", "north", 12.0), ("p-10", "hill", 3.2)]
+    return spark.createDataFrame(rows, "parcel string, depot string, kg double")
 
 
 def test_enrich_chain(spark):
-    names = spark.createDataFrame([("A", "Ana"), ("B", "Ben"), ("D", "Dan")], "client string, name string")
-    weather = spark.createDataFrame([("A", "sun"), ("B", "rain"), ("C", "snow")], "client string, sky string")
-    out = enrich(sales(spark), [Lookup(names, ["client"], broadcast=True), Lookup(weather, ["client"])], "client")
-    rows = {r.client: r for r in out.collect()}
-    assert out.columns == ["sale_id", "client", "total", "name", "sky"]
-    assert len(rows) == 3 and rows["A"].name == "Ana" and rows["A"].sky == "sun"
-    assert rows["C"].name is None and rows["C"].sky == "snow"
+    depots = spark.createDataFrame([("north", "road"), ("quay", "sea"), ("unused", "rail")], "depot string, route string")
+    routes = spark.createDataFrame([("road", 2), ("rail", 3)], "route string, days long")
+    out = enrich(parcels(spark), [Lookup(depots, ["depot"], broadcast=True), Lookup(routes, ["route"])], "parcel")
+    rows = {r.parcel: (r.route, r.days) for r in out.collect()}
+    assert set(out.columns) == {"parcel", "depot", "kg", "route", "days"}
+    assert rows == {"p-7": ("road", 2), "p-8": ("sea", None), "p-9": ("road", 2), "p-10": (None, None)}
 
 
 def test_enrich_edge_cases(spark):
-    assert enrich(sales(spark), []).collect() == sales(spark).collect()
+    assert enrich(parcels(spark), []).collect() == parcels(spark).collect()
     main = spark.createDataFrame([(1, "x", 1), (2, "x", 2), (3, None, 1)], "id long, k1 string, k2 long")
     lookup = spark.createDataFrame([("x", 1, "hit"), ("x", 3, "other")], "a string, b long, v string")
     out = {r.id: r.v for r in enrich(main, [Lookup(lookup, {"k1": "a", "k2": "b"})]).collect()}

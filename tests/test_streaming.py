@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from tessera.plans import incremental
 from tessera.plans.incremental import LedgerSummaryStore, merge_log_batch
 from tessera.sources.archive import read_archive
 from tessera.sources.tables import LEDGER_SCHEMA
@@ -103,3 +106,23 @@ def test_summary_store_matches_one_pass(spark, scratch_dir):
     assert not restarted.merge(spark.createDataFrame(rows[:4], LEDGER_SCHEMA), 0)
     whole = customer_summary(spark.createDataFrame(rows, LEDGER_SCHEMA), holders, "2025-01-01")
     assert sorted(map(tuple, restarted.summary().collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_stopped_archive_merge_loses_nothing(spark, scratch_dir, monkeypatch):
+    """A stop after a day folder is gone and before its new state is in place."""
+    archive, store = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "store")
+    merge_log_batch(spark, archive, store, lines_df(spark, [LINE.format(ip=i, day=1, page=1) for i in (1, 2, 3)]), 0)
+
+    def stopped(*args, **kwargs):
+        os.rename(os.path.join(archive, "date=2024-03-01"), os.path.join(scratch_dir, "gone"))
+        raise RuntimeError("stopped")
+
+    batch = lines_df(spark, [LINE.format(ip=4, day=1, page=1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "write_archive", stopped)
+        with pytest.raises(RuntimeError):
+            merge_log_batch(spark, archive, store, batch, 2)
+    assert merge_log_batch(spark, archive, store, batch, 2)
+    assert read_archive(spark, archive).count() == 4
+    with pytest.raises(ValueError):
+        merge_log_batch(spark, archive, store, batch, 1)  # never merged, and too late

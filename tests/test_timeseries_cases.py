@@ -19,7 +19,7 @@ from tessera.operators.timeseries import (
     window_stats,
 )
 
-T0 = dt.datetime(2023, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
+T0 = dt.datetime(2024, 2, 5, 8, 0, tzinfo=dt.timezone.utc)
 SCHEMA = StructType(
     [StructField("sensor_id", StringType()), StructField("ts", TimestampType()), StructField("value", DoubleType())]
 )
@@ -29,33 +29,48 @@ def series(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def five_minute_series(spark):
-    rows = []
-    for sensor in ("S1", "S2"):
-        for i in range(6):
-            value = 100.0 if (sensor == "S1" and i == 3) else 10.0
-            rows.append((sensor, T0 + dt.timedelta(minutes=5 * i), value))
+def pump_series(spark):
+    """Ten-minute pressures: the pump jumps once, the valve never moves."""
+    pump = [4.0, 4.0, 4.0, 4.0, 12.0, 4.0]
+    rows = [(name, T0 + dt.timedelta(minutes=10 * i), value) for name, values in (("pump", pump), ("valve", [3.1] * 6))
+            for i, value in enumerate(values)]
     return series(spark, rows)
 
 
 def test_worked_example(spark):
-    out = temporal_analysis(five_minute_series(spark), "ts", ["sensor_id"], "value", "5 minutes", "5 minutes", 3, 1.0)
-    s1 = out.where("sensor_id = 'S1'").orderBy("window_start").collect()
-    assert [r.avg_metric for r in s1] == [10, 10, 10, 100, 10, 10]
-    assert [r.stddev_metric for r in s1] == [None] * 6
-    assert [r.rolling_avg for r in s1] == [10, 10, 10, 40, 40, 40]
-    assert [r.rolling_sum for r in s1] == [10, 20, 30, 120, 120, 120]
-    assert s1[0].rolling_stddev is None and s1[1].rolling_stddev == 0
-    assert s1[3].rolling_stddev == pytest.approx(51.9615, abs=1e-4)
-    assert [r.is_outlier for r in s1] == [False, False, False, True, False, False]
-    assert not any(r.is_outlier for r in out.where("sensor_id = 'S2'").collect())
-
-
-def test_threshold_two_with_three_windows_never_flags(spark):
-    out = temporal_analysis(five_minute_series(spark), "ts", ["sensor_id"], "value", "5 minutes", "5 minutes", 3, 2.0)
+    out = temporal_analysis(pump_series(spark), "ts", ["sensor_id"], "value", "10 minutes", "10 minutes", 4, 1.2)
+    pump = out.where("sensor_id = 'pump'").orderBy("window_start").collect()
+    assert [r.avg_metric for r in pump] == [4, 4, 4, 4, 12, 4]
+    assert [r.rolling_avg for r in pump] == [4, 4, 4, 4, 6, 6]
+    assert [r.rolling_sum for r in pump] == [4, 8, 12, 16, 24, 24]
+    assert pump[0].rolling_stddev is None and pump[3].rolling_stddev == 0
+    assert pump[4].rolling_stddev == pytest.approx(4)  # (2 * 2 * 3 + 6 * 6) / 3 = 16
+    assert [r.is_outlier for r in pump] == [False, False, False, False, True, False]
+    assert not any(r.is_outlier for r in out.where("sensor_id = 'valve'").collect())
+
+
+def test_one_value_is_never_farther_than_the_frame_allows(spark):
+    # Among n values none lies more than (n - 1) / sqrt(n) deviations from the mean: 1.5 for 4.
+    out = temporal_analysis(pump_series(spark), "ts", ["sensor_id"], "value", "10 minutes", "10 minutes", 4, 1.5)
     assert out.where("is_outlier").count() == 0
 
 
+def test_stuck_sensors_have_no_outliers(spark):
+    stuck = spark.range(399 * 20).select(
+        (F.col("id") % 399).cast("string").alias("sensor_id"),
+        F.timestamp_seconds(F.floor(F.col("id") / 399) * 3600).alias("ts"),
+        (F.col("id") % 399 / 7 + 0.1).alias("value"),
+    )
+    out = temporal_analysis(stuck, "ts", ["sensor_id"], "value", "1 hour", None, 12, 2.0)
+    assert out.count() == 399 * 20 and out.where("is_outlier").count() == 0
+
+
+def test_small_deviations_around_a_large_mean_survive_merging(spark):
+    rows = [(f"m{i % 5}", T0 + dt.timedelta(seconds=i), 1e6 + (0.001 if i % 2 else -0.001)) for i in range(1000)]
+    parts = window_partials(series(spark, rows), "ts", ["sensor_id"], "value", "1 hour").withColumn("all", F.lit("x"))
+    assert merge_partials(parts, ["all"]).first().stddev_metric == pytest.approx(0.001, rel=1e-2)
+
+
 def test_window_edges_and_sliding(spark):
     rows = [("S", T0 + dt.timedelta(minutes=10), 1.0), ("S", T0 + dt.timedelta(minutes=3), 2.0), ("S", None, 9.0)]
     tumbling = window_stats(series(spark, rows), "ts", ["sensor_id"], "value", "10 minutes").orderBy("window_start").collect()
@@ -82,7 +97,7 @@ def test_gaps_and_null_metrics(spark):
 
 def test_rolling_frame_must_hold_a_window(spark):
     with pytest.raises(ValueError):
-        rolling_stats(window_stats(five_minute_series(spark), "ts", ["sensor_id"], "value", "5 minutes"), ["sensor_id"], 0)
+        rolling_stats(window_stats(pump_series(spark), "ts", ["sensor_id"], "value", "10 minutes"), ["sensor_id"], 0)
 
 
 def test_partials_merge_to_the_direct_statistics(spark):
