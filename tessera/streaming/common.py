@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
+FILES_PER_BATCH = 1000
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of a folder, oldest first, ``files_per_batch`` per batch."""
+def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream over the Parquet files of a folder, oldest first, at most ``files_per_batch`` per batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
