@@ -12,18 +12,20 @@ from __future__ import annotations
 import re
 from codecs import charmap_decode
 from functools import cache
+from struct import pack
 from unicodedata import is_normalized
 
-import numpy as np
-
 KEPT_PIECES = 700_000
 
 # A space starts a new piece if a visible ASCII character or one of U+00C0-U+07FF follows;
 # no white space lies in either range, so the tokenizer splits there too.
 _CUT = re.compile(r" (?=[!-~À-߿])")
-_UNEVEN = re.compile(r" (?![!-~À-߿])|(?<![^\W_])[.,]|[\x01\x02]")
+# Patterns that begin with a literal are many times faster than one with alternatives.
+_KEPT_SPACE = re.compile(r" (?![!-~À-߿])")
+_LOOSE_MARKS = re.compile(r",(?<![^\W_],)"), re.compile(r"\.(?<![^\W_]\.)")
 # Latin letters and digits that stay one when normalised and lower-cased (U+0130 does not).
-_UNEVEN_MARK = re.compile(r"(?<![0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])[.,]")
+_LATIN = "[0-9A-Za-zÀ-ÖØ-öø-įı-ɏ]"
+_LOOSE_LATIN_MARKS = re.compile(rf",(?<!{_LATIN},)"), re.compile(rf"\.(?<!{_LATIN}\.)")
 _MARKS = {"\x01": ",", "\x02": "."}
 
 
@@ -61,8 +63,10 @@ class PieceEncoder:
             self.spaced or word.isascii() or (word == word.lower() and is_normalized("NFC", word))
         ):
             tokens = self.model.tokenize(charmap_decode(text.encode(), "strict", self.letters)[0])
-            return np.array([x.id for x in tokens], "<u4").tobytes()
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = [x.id for x in tokens]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, pieces: set) -> None:
         if len(self.kept) + len(pieces) > self.kept_pieces:
@@ -85,11 +89,12 @@ class PieceEncoder:
             return b""
         head = b""
         if not self.spaced:
-            if not _UNEVEN_MARK.search(text):
+            if not any(x.search(text) for x in _LOOSE_LATIN_MARKS):
                 text = text.replace(",", " ,").replace(".", " .")
             pieces = text.encode().lower().split()
         else:
-            if _UNEVEN.search(text):
+            marked = "\x01" in text or "\x02" in text or any(x.search(text) for x in _LOOSE_MARKS)
+            if marked or _KEPT_SPACE.search(text):
                 first, *pieces = _CUT.split(text)
             else:
                 first, *pieces = text.replace(",", " \x01").replace(".", " \x02").split(" ")
