@@ -2,18 +2,17 @@
 
 A plain shuffle join sends every row of a key to one task, so a key holding a third of the
 rows (a house account, an uptime probe, a NULL key) makes one task do a third of the work.
-``balanced_left_join`` splits the keys in two:
-
-* **hot keys** - keys that each hold at least ``1 / max_hot_keys`` of the left rows. There
-  can be at most ``max_hot_keys`` of them (they would otherwise hold more than all rows),
-  so their right-side rows form a table of proven, data-independent key count. It is
-  broadcast and joined map-side: hot rows never cross the network.
-* **cold keys** - everything else, joined by a normal shuffle. Hot rows and rows with a
-  NULL key still pass through that shuffle (they carry the other columns), but with a
-  salt in the partitioning key, so they spread evenly and match nothing there.
-
-Result rows are exactly those of ``left.join(right, keys, "left")``: a key with several
-right rows multiplies its left rows, a key with none keeps them with NULLs.
+``balanced_left_join`` spreads such keys:
+
+* **Hot keys**, each holding at least ``1 / max_hot_keys`` of the left rows, are found in one
+  pass by a frequent-items sketch. Their left rows are dealt over as many salts as there are
+  shuffle partitions, and their lookup rows are repeated once for each salt.
+* **NULL keys** match nothing, so their rows are dealt over all partitions.
+* All other keys join as usual.
+
+Nothing is broadcast, so the lookup may hold any number of rows for a hot key. Result rows are
+exactly those of ``left.join(right, keys, "left")``: a key with several right rows multiplies
+its left rows, a key with none keeps them with NULLs.
 """
 
 from __future__ import annotations
@@ -25,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_HOT_KEYS = 1000
+# The sketch follows this many keys for each hot one, which keeps its error well under the
+# share that makes a key hot.
+TRACKED_PER_HOT_KEY = 10
 # Largest lookup broadcast to every task when a caller asks for a broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_HOT = "_tessera_hot"
 _SALT = "_tessera_salt"
 _JOIN_KEY = "_tessera_join_key"
-_ROWS = "_tessera_rows"
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:
@@ -41,41 +41,37 @@ def _all_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def hot_share_filter(counts: DataFrame, count_col: str, max_hot_keys: int) -> Column:
-    """Predicate on a per-key count table: the key holds >= 1/max_hot_keys of all rows.
+def hot_key_hashes(df: DataFrame, keys: Sequence[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> list[int]:
+    """``xxhash64`` of every non-NULL key that holds at least ``1 / max_hot_keys`` of ``df``'s rows.
 
-    The total is a scalar subquery over the same (already reduced) count table, so no
-    number passes through the Python driver.
+    One pass over the key columns that shuffles only sketches. The list may hold a few keys just
+    under that share as well; it never grows with the data.
     """
     if max_hot_keys < 1:
         raise ValueError("max_hot_keys must be at least 1")
-    total = counts.agg(F.sum(count_col)).scalar()
-    return (F.col(count_col) * F.lit(max_hot_keys)) >= total
-
-
-def heavy_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Non-NULL key values that each hold at least 1/max_hot_keys of ``df``'s rows.
-
-    At most ``max_hot_keys`` rows. Counting is a partial (map-side) aggregation over the key
-    columns only, so a hot key is reduced before any shuffle.
-    """
-    keys = list(keys)
-    counts = df.where(_all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
-    return counts.where(hot_share_filter(counts, _ROWS, max_hot_keys)).select(*keys)
+    tracked = TRACKED_PER_HOT_KEY * max_hot_keys
+    found = (
+        df.where(_all_not_null(keys))
+        .select(F.xxhash64(*keys).alias("_key"))
+        .agg(F.expr(f"approx_top_k(_key, {tracked}, {tracked})").alias("top"), F.count("_key").alias("total"))
+        .first()
+    )
+    return [t["item"] for t in found["top"] or [] if t["count"] * max_hot_keys >= found["total"]]
 
 
 def balanced_left_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot_keys: DataFrame | None = None,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right USING (keys)`` that stays balanced under hot keys.
 
-    ``hot_keys`` (a table of key values, at most ``max_hot_keys`` rows) may be supplied
-    when the caller already knows them; otherwise they are counted from ``left``. Output
-    columns: the keys, the other left columns, then the other right columns.
+    Output columns: the keys, the other left columns, then the other right columns. Runs one
+    short job over the left keys to find the hot ones; where ``left`` is itself the result of
+    joins, ``count_in`` may name the table its keys came from, which is cheaper to read. Key columns whose types differ between
+    the sides compare as Spark compares them, and then only NULL keys are spread.
     """
     keys = list(keys)
     right_cols = [c for c in right.columns if c not in keys]
@@ -84,79 +80,50 @@ def balanced_left_join(
         raise ValueError(f"columns {clash} exist on both sides of the join on {keys}; rename one side")
     left_cols = [c for c in left.columns if c not in keys]
 
-    if hot_keys is None:
-        hot_keys = heavy_keys(left, keys, max_hot_keys)
-    marked_hot = hot_keys.select(*keys).distinct().withColumn(_HOT, F.lit(True))
-
-    hot_names = {c: f"_tessera_h_{i}" for i, c in enumerate(right_cols)}
-    hot_right = right.join(F.broadcast(marked_hot.drop(_HOT)), keys, "inner").select(
-        *keys, *[F.col(c).alias(hot_names[c]) for c in right_cols]
-    )
+    same_types = all(left.schema[k].dataType == right.schema[k].dataType for k in keys)
+    hot = hot_key_hashes(left if count_in is None else count_in, keys, max_hot_keys) if same_types else []
+    is_hot = F.xxhash64(*keys).isin(hot) if hot else F.lit(False)
+    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    tagged = left.join(F.broadcast(marked_hot), keys, "left").join(
-        F.broadcast(hot_right), keys, "left"
-    )
-    spread = F.col(_HOT).isNotNull() | ~_all_not_null(keys)
     # The salt of a spread row hashes its content with its input partition: independent of
     # row order, so a retried task salts every row as before, and copies of one row still
-    # spread across the input partitions. It is never 0, the cold rows' salt.
+    # spread across the input partitions.
     content = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
-    salt = F.when(spread, F.when(content == 0, F.lit(1)).otherwise(content)).otherwise(F.lit(0)).cast("long")
-    # The salt travels inside one struct key with the join keys. As a separate key column the
-    # right side's constant 0 would be folded into a join condition, and the shuffle would
-    # then hash on the keys alone, sending a hot key's rows to one task again.
-    salted = tagged.withColumn(_JOIN_KEY, F.struct(*[F.col(k).alias(k) for k in keys], salt.alias(_SALT)))
-    cold_right = right.select(
-        F.struct(*[F.col(k).alias(k) for k in keys], F.lit(0).cast("long").alias(_SALT)).alias(_JOIN_KEY),
-        *right_cols,
-    )
-    joined = salted.join(cold_right, _JOIN_KEY, "left")
+    salt = F.when(~_all_not_null(keys), content).when(is_hot, F.pmod(content, F.lit(salts))).otherwise(F.lit(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
 
-    is_hot = F.col(_HOT).isNotNull()
-    return joined.select(
-        *keys,
-        *left_cols,
-        *[F.when(is_hot, F.col(hot_names[c])).otherwise(F.col(c)).alias(c) for c in right_cols],
-    )
+    # The salt travels inside one struct key with the join keys. As a separate key column a
+    # constant salt would be folded into a join condition, and the shuffle would then hash on
+    # the keys alone, sending all rows with a NULL key to one task again.
+    def join_key(salt: Column) -> Column:
+        return F.struct(*[F.col(k).alias(k) for k in keys], salt.cast("long").alias(_SALT)).alias(_JOIN_KEY)
+
+    salted = left.select("*", join_key(salt))
+    repeated = right.where(_all_not_null(keys)).select("*", F.explode(copies).alias(_SALT))
+    lookup = repeated.select(join_key(F.col(_SALT)), *right_cols)
+    return salted.join(lookup, _JOIN_KEY, "left").select(*keys, *left_cols, *right_cols)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most ``max_rows + 1`` rows to
-    decide, so the check costs little however large the table is."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when all of ``df`` takes at most ``max_bytes`` as text, measured in one pass over it."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*df.columns)))
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def small_lookup_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join to a lookup expected to be small: broadcast when its size is checked to be
-    at most ``max_rows`` rows, otherwise the balanced shuffle join."""
+    """Left join to a lookup expected to be small: broadcast when it is measured to take at most
+    ``max_bytes``, otherwise the balanced shuffle join."""
     keys = list(keys)
-    if fits_broadcast(right, max_rows):
+    if fits_broadcast(right, max_bytes):
         return left.join(F.broadcast(right), keys, "left")
-    return balanced_left_join(left, right, keys, max_hot_keys=max_hot_keys)
-
-
-def attach_per_key(
-    left: DataFrame,
-    stats: DataFrame,
-    keys: Sequence[str],
-    count_col: str,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Attach one-row-per-key values (``stats``) to every row of ``left``.
-
-    ``stats`` must hold ``count_col``, the number of ``left`` rows per key, which identifies
-    the hot keys without another pass over ``left``. ``count_col`` is not returned.
-    """
-    keys = list(keys)
-    non_null = stats.where(_all_not_null(keys))
-    hot = non_null.where(hot_share_filter(non_null, count_col, max_hot_keys)).select(*keys)
-    return balanced_left_join(left, non_null.drop(count_col), keys, hot_keys=hot, max_hot_keys=max_hot_keys)
+    return balanced_left_join(left, right, keys, max_hot_keys, count_in)
 
 
 @dataclass(frozen=True)
@@ -166,8 +133,8 @@ class Lookup:
     ``on`` maps main-table columns to lookup columns (a list means equal names). The lookup's
     key columns are renamed to the main table's names, so they appear once in the result.
     ``broadcast=True`` asks for a map-side join (for reference lists); it is honoured only
-    when the lookup is checked to hold at most ``DEFAULT_BROADCAST_ROWS`` rows, and falls
-    back to ``balanced_left_join`` otherwise, as every other lookup does.
+    when the lookup is measured to take at most ``DEFAULT_BROADCAST_BYTES``, and falls back to
+    ``balanced_left_join`` otherwise, as every other lookup does.
     """
 
     table: DataFrame
@@ -210,9 +177,8 @@ def enrich(
         clash = [c for c in extra if c in order]
         if clash:
             raise ValueError(f"columns {clash} exist on both sides of the join on {keys}; rename one side")
-        if lookup.broadcast:
-            joined = small_lookup_join(result, renamed, keys, max_hot_keys=max_hot_keys)
-        else:
-            joined = balanced_left_join(result, renamed, keys, max_hot_keys=max_hot_keys)
+        count_in = main if set(keys) <= set(main.columns) else result
+        join = small_lookup_join if lookup.broadcast else balanced_left_join
+        joined = join(result, renamed, keys, max_hot_keys=max_hot_keys, count_in=count_in)
         result = joined.select(*order, *extra)
     return result

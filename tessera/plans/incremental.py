@@ -9,9 +9,9 @@ stored result as an unbroken run:
 3. Only then is a commit marker for the batch written. A crash before the marker means the
    batch is redone from the previous committed version on restart; nothing is skipped.
 
-``LedgerSummaryStore`` keeps the per-(id, code) aggregate, which is mergeable (counts, sums,
-maxima and the latest entry combine exactly), and rebuilds the per-code summary from it after
-every batch. Balances stay exact decimal sums, so batch sizes never change a value.
+``LedgerSummaryStore`` keeps aggregates per code and per id, which merge exactly (sums, maxima
+and the latest entry), and writes only the rows that a batch touches. Balances stay exact
+decimal sums, so batch sizes never change a value.
 
 ``merge_log_batch`` rewrites only the archive days a batch touches: it unions the batch's
 clean rows with those days' archived rows, removes repeats, stages the result and replaces
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions.accesslog import PARSED_COLUMNS
+from tessera.functions.money import EXACT_MONEY, nan_to_null
 from tessera.operators import accesslog as log_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.plans.ledger import REPORT_AS_OF
@@ -75,54 +76,99 @@ def _is_merged(spark: SparkSession, store_dir: str, batch_id: int, done: int | N
     return True
 
 
-def _merge_pairs(pairs: DataFrame) -> DataFrame:
-    """Combine per-pair aggregates of several batches (all parts are mergeable)."""
-    return pairs.groupBy("customer_id", "customer_code").agg(
-        F.sum("_rows").alias("_rows"),
-        F.max("_max_amount").alias("_max_amount"),
-        F.max("_latest").alias("_latest"),
-        F.sum("_sum").alias("_sum"),
-        F.max("_pick").alias("_pick"),
-    )
+def _finished(spark: SparkSession, store_dir: str, step: str = "commits") -> list[int]:
+    """Numbers of the batches that have finished the step, in order."""
+    try:
+        marks = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store_dir}/{step}")
+        return sorted({int(r.batch_id) for r in marks.select("batch_id").collect()})
+    except Exception as err:
+        if _path_missing(err):
+            return []
+        raise
 
 
 class LedgerSummaryStore:
-    """A stored per-code ledger summary merged batch by batch under ``store_dir``."""
+    """A stored per-code ledger summary merged batch by batch under ``store_dir``.
 
-    def __init__(self, spark: SparkSession, store_dir: str, holders: DataFrame, as_of=REPORT_AS_OF):
+    A batch writes only what it touches: its aggregates per code and per id, and the summary rows
+    of its codes and of codes that show one of its ids (whose maximum may have risen). A reader
+    takes each code's newest row. After ``parts_kept`` such batches the next one writes the whole
+    state and summary, and readers start from there.
+    """
+
+    def __init__(
+        self, spark: SparkSession, store_dir: str, holders: DataFrame, as_of=REPORT_AS_OF, parts_kept: int = 16
+    ):
         self.spark = spark
         self.store_dir = store_dir.rstrip("/")
         self.holders = holders
         self.as_of = as_of
+        self.parts_kept = parts_kept
+
+    def _path(self, table: str, batch_id: int) -> str:
+        return f"{self.store_dir}/{table}/batch={batch_id}"
 
-    def _state(self, batch_id: int) -> str:
-        return f"{self.store_dir}/pairs/batch={int(batch_id)}"
+    def _current(self) -> list[int]:
+        """Committed batches since the last one that holds everything, that one included."""
+        done = _finished(self.spark, self.store_dir)
+        whole = [b for b in _finished(self.spark, self.store_dir, "whole") if b in done]
+        return [b for b in done if not whole or b >= whole[-1]]
 
-    def _summary(self, batch_id: int) -> str:
-        return f"{self.store_dir}/summary/batch={int(batch_id)}"
+    def _read(self, table: str, batches: list[int]) -> DataFrame:
+        paths = [self._path(table, b) for b in batches]
+        return self.spark.read.option("basePath", f"{self.store_dir}/{table}").parquet(*paths)
 
     def merge(self, entries: DataFrame, batch_id: int) -> bool:
         """Merge one batch of ledger entries; False when it was already merged."""
-        done = last_committed(self.spark, self.store_dir)
-        if _is_merged(self.spark, self.store_dir, batch_id, done):
+        if _is_merged(self.spark, self.store_dir, batch_id, last_committed(self.spark, self.store_dir)):
             return False
-        fresh = ledger_ops.pair_stats(entries)
-        if done is not None:
-            previous = self.spark.read.parquet(self._state(done))
-            fresh = _merge_pairs(previous.unionByName(fresh))
-        fresh.write.mode("overwrite").parquet(self._state(batch_id))
-        pairs = self.spark.read.parquet(self._state(batch_id))
-        summary = ledger_ops.customer_summary(entries, self.holders, self.as_of, pairs=pairs)
-        summary.write.mode("overwrite").parquet(self._summary(batch_id))
+        batch_id = int(batch_id)
+        clean = entries.withColumn("amount", nan_to_null("amount"))
+        ledger_ops.code_entries(clean).write.mode("overwrite").parquet(self._path("batch_codes", batch_id))
+        ledger_ops.id_maximum(clean).write.mode("overwrite").parquet(self._path("batch_ids", batch_id))
+        new_codes, new_ids = self._read("batch_codes", [batch_id]), self._read("batch_ids", [batch_id])
+
+        current = self._current()
+        old_codes = self._read("codes", current) if current else new_codes.limit(0)
+        old_ids = self._read("ids", current) if current else new_ids.limit(0)
+        # Newer parts hold a code's or id's whole state, so merging them by maximum is enough for
+        # ids; codes take the newest part before the batch's own sums are added.
+        codes = _newest(old_codes, "customer_code").unionByName(new_codes.drop("batch")).groupBy("customer_code").agg(
+            F.max("_entry").alias("_entry"), F.sum("_sum").cast(EXACT_MONEY).alias("_sum")
+        )
+        ids = old_ids.unionByName(new_ids).groupBy("customer_id").agg(F.max("max_amount").alias("max_amount"))
+
+        shown, all_ids = codes, ids
+        if len(current) >= self.parts_kept:
+            _commit(self.spark, self.store_dir, batch_id, "whole")
+        else:
+            touched_code = new_codes.select("customer_code", F.lit(True).alias("_touched_code"))
+            touched_id = new_ids.select(F.col("customer_id").alias("_id"), F.lit(True).alias("_touched_id"))
+            marked = codes.join(touched_code, "customer_code", "left").join(
+                touched_id, F.col("_entry.customer_id") == F.col("_id"), "left"
+            )
+            shown = marked.where("_touched_code or _touched_id").select(*codes.columns)
+            codes = codes.join(new_codes, "customer_code", "left_semi")
+            ids = ids.join(new_ids, "customer_id", "left_semi")
+        summary = ledger_ops.summarize_codes(shown, all_ids, self.holders, self.as_of)
+        for table, rows in (("codes", codes), ("ids", ids), ("summary", summary)):
+            rows.write.mode("overwrite").parquet(self._path(table, batch_id))
         _commit(self.spark, self.store_dir, batch_id)
         return True
 
     def summary(self) -> DataFrame:
         """The stored summary after the last committed batch."""
-        done = last_committed(self.spark, self.store_dir)
-        if done is None:
+        current = self._current()
+        if not current:
             raise RuntimeError("no batch has been merged yet")
-        return self.spark.read.parquet(self._summary(done))
+        return _newest(self._read("summary", current), "customer_code").select(*ledger_ops.SUMMARY_COLUMNS)
+
+
+def _newest(parts: DataFrame, key: str) -> DataFrame:
+    """Each key's row from the highest batch that holds it, without the batch number."""
+    columns = [c for c in parts.columns if c not in (key, "batch")]
+    newest = parts.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("_row"))
+    return newest.select(key, "_row.*")
 
 
 def merge_log_batch(spark: SparkSession, archive_root: str, store_dir: str, lines: DataFrame, batch_id: int) -> bool:

@@ -1,9 +1,6 @@
 """File-to-file jobs: the ledger job, the log archive job and the sensor outlier job.
 
-Jobs write with ``overwrite``, so rerunning after a failure leaves the same files. Where two
-outputs share work, the shared part is written once as a table under the session's shared
-checkpoint folder and both outputs are built from it: the lineage is cut, a lost executor
-costs a re-read instead of a recomputation, and the shared aggregation runs once.
+Jobs write with ``overwrite``, so rerunning after a failure leaves the same files.
 """
 
 from __future__ import annotations
@@ -25,18 +22,6 @@ def _outputs(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir.rstrip("/") if out_dir else fresh_folder(spark, purpose)
 
 
-def build_ledger_outputs(
-    spark: SparkSession, ledger: DataFrame, holders: DataFrame, work_dir: str, as_of=REPORT_AS_OF
-) -> tuple[DataFrame, DataFrame]:
-    """Summary and detail from one shared per-pair aggregate, written once under ``work_dir``."""
-    pairs_path = f"{work_dir}/pair_stats"
-    ledger_ops.pair_stats(ledger).write.mode("overwrite").parquet(pairs_path)
-    pairs = spark.read.parquet(pairs_path)
-    summary = ledger_ops.customer_summary(ledger, holders, as_of, pairs=pairs)
-    detail = ledger_ops.transaction_detail(ledger, holders, as_of, pairs=pairs)
-    return summary, detail
-
-
 def run_ledger_job(
     spark: SparkSession,
     ledger: DataFrame,
@@ -48,7 +33,8 @@ def run_ledger_job(
 ) -> DataFrame:
     """Write ``<out_dir>/summary`` and ``<out_dir>/detail`` (each one file by default) and
     return the written summary rows, read back."""
-    summary, detail = build_ledger_outputs(spark, ledger, holders, f"{out_dir}/_work", as_of)
+    summary = ledger_ops.customer_summary(ledger, holders, as_of)
+    detail = ledger_ops.transaction_detail(ledger, holders, as_of)
     if fmt == "parquet":
         files.write_parquet(summary, f"{out_dir}/summary", single_file=single_file)
         files.write_parquet(detail, f"{out_dir}/detail", single_file=single_file)

@@ -8,7 +8,6 @@ from tessera.operators import holders as holder_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.operators.joins import Lookup, enrich
 from tessera.operators.timeseries import temporal_analysis, window_stats, rolling_stats
-from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
 
 # Reference date of the holder age flags in the standard reports.
@@ -23,17 +22,9 @@ def _holders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "account_holders")
 
 
-def _pairs(spark: SparkSession, tables_dir: str, with_pick: bool = True) -> DataFrame:
-    """The per-(id, code) aggregate, computed once and stored: every ledger statistic is a
-    roll-up of it, and the plans below use it in several branches. Without the latest-entry
-    pick it is a hash aggregate; the pick (a struct holding text) needs a sort-based one."""
-    return materialize(ledger_ops.pair_stats(_ledger(spark, tables_dir), with_pick), "ledger-pairs")
-
-
 def customer_summary(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One row per account code with balance, latest entry, holder details and flags."""
-    ledger, holders = _ledger(spark, tables_dir), _holders(spark, tables_dir)
-    return ledger_ops.customer_summary(ledger, holders, as_of, pairs=_pairs(spark, tables_dir))
+    return ledger_ops.customer_summary(_ledger(spark, tables_dir), _holders(spark, tables_dir), as_of)
 
 
 def customer_profile(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -43,23 +34,22 @@ def customer_profile(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
 
 def transaction_detail(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One row per entry and matching holder with the three statistics and flags."""
-    ledger, holders = _ledger(spark, tables_dir), _holders(spark, tables_dir)
-    return ledger_ops.transaction_detail(ledger, holders, as_of, pairs=_pairs(spark, tables_dir, with_pick=False))
+    return ledger_ops.transaction_detail(_ledger(spark, tables_dir), _holders(spark, tables_dir), as_of)
 
 
 def max_amount_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the largest amount of its customer id."""
-    return ledger_ops.with_max_amount(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir, with_pick=False))
+    return ledger_ops.with_max_amount(_ledger(spark, tables_dir))
 
 
 def latest_date_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the latest date of its (customer id, code) pair."""
-    return ledger_ops.with_latest_date(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir, with_pick=False))
+    return ledger_ops.with_latest_date(_ledger(spark, tables_dir))
 
 
 def balance_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry with the exact balance of its code."""
-    return ledger_ops.with_balance(_ledger(spark, tables_dir), pairs=_pairs(spark, tables_dir, with_pick=False))
+    return ledger_ops.with_balance(_ledger(spark, tables_dir))
 
 
 def holder_age_flags(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -179,7 +169,7 @@ LEFT JOIN holder h ON p.customer_code = h.customer_code
 """
 
 CUSTOMER_PROFILE_SQL = f"""
-WITH {_CLEAN_LEDGER.strip()}, {_BEST_HOLDER.strip()}, {_PER_CODE_ENTRY.strip()}
+WITH l AS (FROM ledger_entries), {_BEST_HOLDER.strip()}, {_PER_CODE_ENTRY.strip()}
 SELECT coalesce(p.customer_id, '') AS customer_id, p.txn_date, coalesce(p.customer_code, '') AS customer_code,
        p.amount, coalesce(p.currency, '') AS currency, coalesce(p.txn_type, '') AS txn_type,
        coalesce(h.first_name, '') AS first_name, coalesce(h.surname1, '') AS surname1,

@@ -43,12 +43,11 @@ def test_filters_reach_the_scan(spark, tables_dir):
     assert "PushedFilters: [IsNotNull(customer_code)]" in text
 
 
-def test_summary_reads_the_ledger_once(spark, tables_dir):
-    # The per-pair aggregate is computed once (one read of the ledger) and stored; the
-    # summary plan itself then reads only that table and the holders.
+def test_summary_reads_the_tables_directly(spark, tables_dir):
+    # One aggregation per code and one per id, both straight from the ledger.
     text = plan_text(ledger.customer_summary(spark, tables_dir))
-    assert "ledger_entries.parquet" not in text
-    assert "account_holders.parquet" in text
+    scans = [line for line in text.splitlines() if "ledger_entries.parquet" in line]
+    assert len(scans) == 2 and any("struct<customer_id:string,amount:double>" in line for line in scans)
 
 
 def test_top_k_does_not_sort_globally(spark, tables_dir):

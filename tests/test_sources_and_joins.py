@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import Lookup, balanced_left_join, enrich, heavy_keys
+from tessera.operators.joins import Lookup, balanced_left_join, enrich, hot_key_hashes
 from tessera.sources import files
 from tessera.sources.archive import read_archive, write_archive
 from tessera.sources.synthetic import (
@@ -57,7 +57,8 @@ def test_balanced_join_matches_plain_join_under_a_hot_key(spark):
     left_rows = [("hot", i) for i in range(300)] + [(None, i) for i in range(40)] + [("dup", 1), ("miss", 2), ("cold", 3)]
     left = spark.createDataFrame(left_rows, "k string, n long").repartition(4)
     right = spark.createDataFrame([("hot", "H"), ("dup", "D1"), ("dup", "D2"), ("cold", "C")], "k string, v string")
-    assert [r.k for r in heavy_keys(left, ["k"], 2).collect()] == ["hot"]
+    hot = left.where("k = 'hot'").select(F.xxhash64("k")).first()[0]
+    assert hot_key_hashes(left, ["k"], 2) == [hot]
     plain = sorted(map(tuple, left.join(right, "k", "left").collect()), key=str)
     for limit in (1, 2, 1000):
         balanced = sorted(map(tuple, balanced_left_join(left, right, ["k"], max_hot_keys=limit).collect()), key=str)
