@@ -25,10 +25,21 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 PARSED_COLUMNS = LOG_FIELDS + ("timestamp",)
 
 
-def log_field(value: Column | str, field: str) -> Column:
-    """One field of the line, or '' when the line pattern fits nowhere."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.regexp_extract(value, LOG_LINE_PATTERN, LOG_FIELDS.index(field) + 1)
+# The whole line becomes its fields, one per line, in one match: the first fit of the pattern, or
+# all fields empty. The time text comes last, as it alone may hold a line break.
+_FIRST_FIT = rf"(?s)\A.*?{LOG_LINE_PATTERN}.*\z|\A.*\z"
+_FIT_ORDER = ("ip", "method", "url", "status_code", "response_size", "timestamp_str")
+_FITTED = "\n".join(f"${LOG_FIELDS.index(field) + 1}" for field in _FIT_ORDER)
+
+
+def log_parts(value: Column | str) -> Column:
+    """All fields of the line as an array, for ``log_field``; one pattern match."""
+    return F.split(F.regexp_replace(value, _FIRST_FIT, _FITTED), "\n", len(_FIT_ORDER))
+
+
+def log_field(parts: Column | str, field: str) -> Column:
+    """One field of ``log_parts``, or '' when the line pattern fits nowhere."""
+    return F.get(parts, F.lit(_FIT_ORDER.index(field)))
 
 
 def log_time(timestamp_str: Column | str) -> Column:

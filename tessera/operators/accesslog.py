@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.accesslog import LOG_FIELDS, PARSED_COLUMNS, log_field, log_time, query_params
+from tessera.functions.accesslog import LOG_FIELDS, PARSED_COLUMNS, log_field, log_parts, log_time, query_params
 from tessera.functions.utc import utc_day_text
 
 REASON_NO_MATCH = "no_match"
@@ -25,7 +25,8 @@ REASON_BAD_TIMESTAMP = "bad_timestamp"
 def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row per line: ip, timestamp_str, method, url, status_code, response_size and the
     parsed ``timestamp`` (NULL when unreadable). The raw line is not kept."""
-    fields = lines.select(*[log_field(value, f).alias(f) for f in LOG_FIELDS])
+    parts = lines.select(log_parts(value).alias("_parts"))
+    fields = parts.select(*[log_field("_parts", f).alias(f) for f in LOG_FIELDS])
     return fields.select(*LOG_FIELDS, log_time("timestamp_str").alias("timestamp"))
 
 
@@ -70,7 +71,7 @@ def rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     time does not read. A line that fits always has a method, url and status, so these are
     the only ways a line is dropped (repeats are not rejects: they yield the same clean row).
     """
-    ip = log_field(value, "ip")
-    ts = log_time(log_field(value, "timestamp_str"))
-    reason = F.when(ip == "", F.lit(REASON_NO_MATCH)).when(ts.isNull(), F.lit(REASON_BAD_TIMESTAMP))
-    return lines.select(F.col(value).alias("value"), reason.alias("reason")).where(F.col("reason").isNotNull())
+    parts = lines.select(F.col(value).alias("value"), log_parts(value).alias("_parts"))
+    time = log_time(log_field("_parts", "timestamp_str"))
+    reason = F.when(log_field("_parts", "ip") == "", F.lit(REASON_NO_MATCH)).when(time.isNull(), F.lit(REASON_BAD_TIMESTAMP))
+    return parts.select("value", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -30,7 +30,6 @@ from tessera.operators import accesslog as log_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.plans.ledger import REPORT_AS_OF
 from tessera.sources.archive import ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive_days, write_archive
-from tessera.sources.tables import spread
 
 _COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False)])
 
@@ -193,7 +192,7 @@ def merge_log_batch(spark: SparkSession, archive_root: str, store_dir: str, line
 
 def _stage_log_batch(spark: SparkSession, archive_root: str, staging: str, lines: DataFrame) -> None:
     """Write the days that the batch touches as they will be with its rows."""
-    rows = log_ops.with_archive_date(log_ops.clean_lines(spread(lines))).persist()
+    rows = log_ops.with_archive_date(log_ops.clean_lines(lines)).persist()
     try:
         # The few days the batch touches come to the driver as a list of dates (never rows),
         # so only those day folders are listed and read.

@@ -6,16 +6,22 @@ Jobs write with ``overwrite``, so rerunning after a failure leaves the same file
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.accesslog import is_error_status
+from tessera.functions.utc import utc_hour
 from tessera.operators import accesslog as log_ops
 from tessera.operators import ledger as ledger_ops
+from tessera.operators.ledger_files import parse_entry_lines
+from tessera.operators.sensor_feed import reconcile
+from tessera.operators.topk import counts, top_k
 from tessera.plans.ledger import REPORT_AS_OF
 from tessera.plans.sensors import sensor_hourly_outliers
 from tessera.sources import files
 from tessera.sources.archive import read_archive, write_archive
-from tessera.sources.storage import fresh_folder
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.synthetic import synthetic_ledger, synthetic_ledger_from_codes
-from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, spread, table_path
+from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, table_path
 
 
 def _outputs(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -61,6 +67,48 @@ def ledger_csv_job(spark: SparkSession, ledger_csv: str, holders_csv: str, out_d
     return run_ledger_job(spark, ledger, holders, out_dir, "csv")
 
 
+def ledger_import(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
+    """Read delimited export files and write ``<out_dir>/entries`` as Parquet and the lines that do
+    not read as text under ``<out_dir>/rejected``, replacing earlier output. Returns both, read
+    back: entries with a NULL ``rejected_line``, and rejected lines with NULL entry columns."""
+    parsed = parse_entry_lines(files.read_lines(spark, text_path))
+    entries = parsed.where("rejected_line is null").drop("rejected_line")
+    files.write_parquet(entries, f"{out_dir}/entries")
+    parsed.where("rejected_line is not null").select("rejected_line").write.mode("overwrite").text(f"{out_dir}/rejected")
+    rejected = files.read_lines(spark, f"{out_dir}/rejected").withColumnRenamed("value", "rejected_line")
+    written = files.read_parquet(spark, f"{out_dir}/entries", schema=LEDGER_SCHEMA)
+    return written.unionByName(rejected, allowMissingColumns=True)
+
+
+def weblog_report(spark: SparkSession, text_path: str, out_dir: str, pages: int = 50, errors: int = 5) -> DataFrame:
+    """Read access-log text files and write three reports as Parquet under ``out_dir``, replacing
+    earlier ones: the ``pages`` most requested urls, the ``errors`` most frequent error statuses
+    and the requests of each hour of the day. Returns all three as (report, item, count)."""
+    # The clean rows are stored once, as all three reports count them.
+    clean = materialize(log_ops.clean_lines(files.read_lines(spark, text_path)), "clean-log")
+    hours = clean.select(utc_hour("timestamp").alias("hour"))
+    reports = {
+        "top_pages": top_k(clean, ["url"], pages),
+        "top_errors": top_k(clean.where(is_error_status()), ["status_code"], errors),
+        "traffic_by_hour": counts(hours, ["hour"]),
+    }
+    written = []
+    for name, report in reports.items():
+        files.write_parquet(report, f"{out_dir}/{name}")
+        item = F.col(report.columns[0]).cast("string").alias("item")
+        written.append(files.read_parquet(spark, f"{out_dir}/{name}").select(F.lit(name).alias("report"), item, "count"))
+    return written[0].unionAll(written[1]).unionAll(written[2])
+
+
+def sensor_feed_reconcile_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """One current reading per numbered sensor message, written as Parquet (replacing earlier
+    output). Returns the written rows, read back."""
+    path = _outputs(spark, out_path, "sensor-feed")
+    result = reconcile(read_table(spark, tables_dir, "sensor_messages"))
+    files.write_parquet(result, path)
+    return files.read_parquet(spark, path, schema=result.schema)
+
+
 def weblog_archive(spark: SparkSession, lines: DataFrame, archive_root: str) -> DataFrame:
     """Parse, validate, de-duplicate and add query strings, then write the day-partitioned
     archive, replacing the whole target. Returns the archived rows, read back."""
@@ -71,7 +119,7 @@ def weblog_archive(spark: SparkSession, lines: DataFrame, archive_root: str) ->
 
 def weblog_archive_job(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
     """The log job over ``access_log``: raw lines in, Parquet archive partitioned by day out."""
-    lines = spread(read_table(spark, tables_dir, "access_log"))
+    lines = read_table(spark, tables_dir, "access_log")
     return weblog_archive(spark, lines, _outputs(spark, archive_root, "weblog-archive"))
 
 
@@ -116,3 +164,14 @@ def synthetic_ledger_job(
     files.write_csv(rows, f"{out}/csv", single_file=True)
     files.write_parquet(rows, f"{out}/parquet")
     return files.read_parquet(spark, f"{out}/parquet", schema=LEDGER_SCHEMA)
+
+
+SENSOR_FEED_SQL = """
+WITH t AS (SELECT *, CASE WHEN isnan(value) THEN NULL ELSE value END AS number FROM sensor_messages),
+r AS (SELECT sensor_id, seq, min(ts) AS ts, count(*) AS transmissions, count(DISTINCT number) > 1 AS corrected,
+             first(number ORDER BY sent_at DESC, number DESC) FILTER (number IS NOT NULL) AS value
+      FROM t GROUP BY sensor_id, seq)
+SELECT sensor_id, seq, ts, value, transmissions, corrected,
+       coalesce(seq - lag(seq) OVER (PARTITION BY sensor_id ORDER BY seq) - 1, 0) AS missing_before
+FROM r
+"""

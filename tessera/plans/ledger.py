@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import holders as holder_ops
 from tessera.operators import ledger as ledger_ops
+from tessera.operators import ledger_files, statements
 from tessera.operators.joins import Lookup, enrich
 from tessera.operators.timeseries import temporal_analysis, window_stats, rolling_stats
 from tessera.sources.tables import read_table
@@ -116,6 +118,19 @@ def rolling_flows_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_stats(daily, ["customer_code"], 7)
 
 
+def monthly_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account code and month, the statement in euros at the latest known rates."""
+    return statements.monthly_statements(_ledger(spark, tables_dir), read_table(spark, tables_dir, "currency_rates"))
+
+
+def ledger_export_differences(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    """Entries of a year that the ledger and its exported lines hold in different numbers."""
+    exported = ledger_files.parse_entry_lines(read_table(spark, tables_dir, "ledger_export"))
+    in_year = F.col("txn_date").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+    entries = exported.where(F.col("rejected_line").isNull() & in_year)
+    return ledger_files.count_differences(_ledger(spark, tables_dir).where(in_year), entries)
+
+
 # --- reference SQL (DuckDB dialect), for checking the functions above ----------------------
 
 _CLEAN_LEDGER = """
@@ -302,3 +317,20 @@ FROM (SELECT customer_code, first_name, surname1, surname2, address, birth_date,
       FROM account_holders GROUP BY ALL)
 GROUP BY customer_code HAVING count(*) > 1
 """
+
+MONTHLY_STATEMENTS_SQL = """
+WITH e AS (SELECT customer_code, txn_date, upper(trim(currency)) AS currency,
+                  CASE WHEN isfinite(amount) THEN CAST(amount AS DECIMAL(26, 14)) END AS amount
+           FROM ledger_entries WHERE customer_code IS NOT NULL AND txn_date IS NOT NULL),
+m AS (SELECT customer_code, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+             round(amount * CAST(rate_to_eur AS DECIMAL(11, 6)), 2)::DECIMAL(18, 2) AS eur
+      FROM e ASOF LEFT JOIN currency_rates r ON e.currency = r.currency AND e.txn_date >= r.rate_date),
+s AS (SELECT customer_code, month, coalesce(sum(eur) FILTER (eur > 0), 0) AS credits,
+             coalesce(sum(eur) FILTER (eur < 0), 0) AS debits, count(*) AS entries,
+             count(*) FILTER (eur IS NULL) AS unconverted FROM m GROUP BY ALL),
+b AS (SELECT *, sum(credits + debits) OVER (PARTITION BY customer_code ORDER BY month) AS closing FROM s)
+SELECT customer_code, month, CAST(closing - credits - debits AS DOUBLE) AS opening_balance,
+       CAST(credits AS DOUBLE) AS credits, CAST(debits AS DOUBLE) AS debits,
+       CAST(closing AS DOUBLE) AS closing_balance, entries, unconverted
+FROM b
+"""

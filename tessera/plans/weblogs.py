@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from tessera.functions.accesslog import LOG_LINE_PATTERN, is_error_status, response_bytes
 from tessera.functions.utc import utc_day_text, utc_hour, utc_minute_start
 from tessera.operators import accesslog as log_ops
+from tessera.operators.sessions import sessions
 from tessera.operators.timeseries import temporal_analysis
 from tessera.operators.topk import approx_top_k, top_k, top_k_per_group
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 TOP_N = 10
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines, spread over the cluster first when the table reads as very few tasks
-    (parsing is the costly per-row step)."""
-    return spread(read_table(spark, tables_dir, "access_log"))
+    return read_table(spark, tables_dir, "access_log")
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,40 +39,40 @@ def weblog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_ops.rejects(_lines(spark, tables_dir))
 
 
-def top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten most requested URLs (query string included)."""
-    return top_k(_clean(spark, tables_dir), ["url"], TOP_N)
+def top_pages(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most requested URLs (query string included)."""
+    return top_k(_clean(spark, tables_dir), ["url"], n)
 
 
-def top_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten most frequent 4xx/5xx statuses."""
-    return top_k(_clean(spark, tables_dir).where(is_error_status()), ["status_code"], TOP_N)
+def top_errors(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most frequent 4xx/5xx statuses."""
+    return top_k(_clean(spark, tables_dir).where(is_error_status()), ["status_code"], n)
 
 
-def top_query_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten most frequent query strings ('' included, NULL excluded)."""
-    return top_k(_clean(spark, tables_dir).where(F.col("query_params").isNotNull()), ["query_params"], TOP_N)
+def top_query_strings(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most frequent query strings ('' included, NULL excluded)."""
+    return top_k(_clean(spark, tables_dir).where(F.col("query_params").isNotNull()), ["query_params"], n)
 
 
-def top_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten client addresses sending the most clean requests."""
-    return top_k(_clean(spark, tables_dir), ["ip"], TOP_N)
+def top_client_ips(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` client addresses sending the most clean requests."""
+    return top_k(_clean(spark, tables_dir), ["ip"], n)
 
 
-def top_error_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten URLs with the most error responses."""
-    return top_k(_clean(spark, tables_dir).where(is_error_status()), ["url"], TOP_N, count_name="errors")
+def top_error_pages(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` URLs with the most error responses."""
+    return top_k(_clean(spark, tables_dir).where(is_error_status()), ["url"], n, count_name="errors")
 
 
-def top_pages_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten most requested URLs of each UTC day, ranked 1..10."""
+def top_pages_by_date(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most requested URLs of each UTC day, ranked from 1."""
     dated = _clean(spark, tables_dir).select(utc_day_text("timestamp").alias("date"), "url")
-    return top_k_per_group(dated, ["date"], ["url"], TOP_N)
+    return top_k_per_group(dated, ["date"], ["url"], n)
 
 
-def top_pages_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate ten most requested URLs in one pass; counts within 0.001 of all rows."""
-    return approx_top_k(_clean(spark, tables_dir), "url", TOP_N)
+def top_pages_approx(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Approximate ``n`` most requested URLs in one pass; counts within 0.001 of all rows."""
+    return approx_top_k(_clean(spark, tables_dir), "url", n)
 
 
 def traffic_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +118,11 @@ def response_bytes_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal_analysis(rows, "timestamp", ["method"], "bytes", "10 minutes", "5 minutes", 12, 3.0)
 
 
+def weblog_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each client address, split by pauses over 30 minutes."""
+    return sessions(_clean(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------
 
 _TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
@@ -227,3 +231,15 @@ SELECT *, coalesce(abs(avg_metric - rolling_avg) > 3.0 * rolling_stddev, false)
 WEBLOG_ARCHIVE_SQL = f"SELECT *, strftime(timestamp, '%Y-%m-%d') AS date FROM ({CLEAN_SQL})"
 
 ARCHIVE_WEEK_SQL = f"SELECT * FROM ({WEBLOG_ARCHIVE_SQL}) WHERE date BETWEEN '2024-03-10' AND '2024-03-16'"
+
+WEBLOG_SESSIONS_SQL = f"""
+WITH c AS ({WEBLOG_CLEAN_SQL}),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY ip ORDER BY timestamp) AS visit FROM (
+        SELECT *, CASE WHEN timestamp <= lag(timestamp) OVER (PARTITION BY ip ORDER BY timestamp) + INTERVAL 30 MINUTE
+                       THEN 0 ELSE 1 END AS fresh FROM c)),
+e AS (SELECT *, min(timestamp) OVER (PARTITION BY ip, visit) AS a, max(timestamp) OVER (PARTITION BY ip, visit) AS b FROM s)
+SELECT ip, a AS session_start, b AS session_end, count(*) AS requests, count(DISTINCT url) AS pages,
+       count(*) FILTER (status_code[1] IN ('4', '5')) AS errors,
+       min(url) FILTER (timestamp = a) AS entry_url, min(url) FILTER (timestamp = b) AS exit_url
+FROM e GROUP BY ip, visit, a, b
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DateType,
-    DoubleType,
+    DoubleType, LongType,
     StringType,
     StructField,
     StructType,
@@ -41,7 +41,7 @@ HOLDER_SCHEMA = _schema(
     ("national_id", StringType()),
 )
 
-ACCESS_LOG_SCHEMA = _schema(("value", StringType()))
+LINE_SCHEMA = _schema(("value", StringType()))
 
 READING_SCHEMA = _schema(
     ("sensor_id", StringType()),
@@ -49,6 +49,14 @@ READING_SCHEMA = _schema(
     ("value", DoubleType()),
 )
 
+MESSAGE_SCHEMA = _schema(
+    ("sensor_id", StringType()),
+    ("seq", LongType()),
+    ("ts", TimestampType()),
+    ("value", DoubleType()),
+    ("sent_at", TimestampType()),
+)
+
 SENSOR_SCHEMA = _schema(
     ("sensor_id", StringType()),
     ("site_code", StringType()),
@@ -73,8 +81,10 @@ RATE_SCHEMA = _schema(
 SCHEMAS: dict[str, StructType] = {
     "ledger_entries": LEDGER_SCHEMA,
     "account_holders": HOLDER_SCHEMA,
-    "access_log": ACCESS_LOG_SCHEMA,
+    "access_log": LINE_SCHEMA,
+    "ledger_export": LINE_SCHEMA,
     "sensor_readings": READING_SCHEMA,
+    "sensor_messages": MESSAGE_SCHEMA,
     "sensors": SENSOR_SCHEMA,
     "sites": SITE_SCHEMA,
     "currency_rates": RATE_SCHEMA,
@@ -91,24 +101,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer partitions than it has cores.
-
-    A small table stored as one Parquet row group reads as a single task, which then does
-    all of the per-row work (such as regex parsing) alone. Below ``min_partitions`` (default:
-    the default parallelism) rows are hash-partitioned on their position in the scan, which
-    spreads even identical rows evenly and is reproducible on retry. A large input already
-    splits into many partitions and is returned unchanged, with no shuffle.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (such as a remote client) plans as is
-        return df
-    if partitions >= target:
-        return df
-    from pyspark.sql import functions as F
-
-    return df.repartition(target, F.monotonically_increasing_id())

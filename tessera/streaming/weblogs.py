@@ -24,7 +24,7 @@ from tessera.functions.accesslog import PARSED_COLUMNS, is_error_status
 from tessera.functions.utc import utc_hour
 from tessera.operators import accesslog as log_ops
 from tessera.sources.archive import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive_days
-from tessera.sources.tables import ACCESS_LOG_SCHEMA, spread
+from tessera.sources.tables import LINE_SCHEMA
 from tessera.streaming.common import BATCH, read_batches, read_stream, start, with_batch, write_batch
 
 Report = Callable[[DataFrame], DataFrame]
@@ -57,7 +57,7 @@ def archive_batch(
     the anti-join, the archive write and the reports.
     """
     spark = lines.sparkSession
-    rows = log_ops.with_archive_date(log_ops.clean_lines(spread(lines))).persist()
+    rows = log_ops.with_archive_date(log_ops.clean_lines(lines)).persist()
     try:
         days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
         earlier = read_archive_days(spark, archive_root, days, with_batch(ARCHIVE_SCHEMA))
@@ -89,7 +89,7 @@ def start_archive_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream raw lines into the day-partitioned archive, optionally feeding reports."""
-    lines = read_stream(spark, source_dir, ACCESS_LOG_SCHEMA)
+    lines = read_stream(spark, source_dir, LINE_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         archive_batch(batch, batch_id, archive_root, reports_root, reports)
@@ -122,7 +122,7 @@ def start_rejects_stream(
 
     Stateless: each micro-batch writes its own rejects under its batch number.
     """
-    lines = read_stream(spark, source_dir, ACCESS_LOG_SCHEMA)
+    lines = read_stream(spark, source_dir, LINE_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(log_ops.rejects(batch), quarantine_root, batch_id)
@@ -149,7 +149,7 @@ def start_error_window_stream(
     end; requests later than that are not counted. Repeats that arrive within the lateness
     are removed first. The built-in Parquet file sink commits each batch exactly once.
     """
-    lines = read_stream(spark, source_dir, ACCESS_LOG_SCHEMA)
+    lines = read_stream(spark, source_dir, LINE_SCHEMA)
     errors = (
         log_ops.valid(log_ops.parse_lines(lines))
         .where(is_error_status())

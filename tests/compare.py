@@ -13,6 +13,7 @@ TABLES = (
     "account_holders",
     "access_log",
     "sensor_readings",
+    "sensor_messages",
     "sensors",
     "sites",
     "currency_rates",

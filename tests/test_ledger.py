@@ -24,6 +24,7 @@ CASES = [
     ("rolling_flows_per_code", plans.rolling_flows_per_code, plans.ROLLING_FLOWS_PER_CODE_SQL),
     ("ledger_duplicate_entries", plans.ledger_duplicate_entries, plans.LEDGER_DUPLICATE_ENTRIES_SQL),
     ("holder_code_conflicts", plans.holder_code_conflicts, plans.HOLDER_CODE_CONFLICTS_SQL),
+    ("monthly_statements", plans.monthly_statements, plans.MONTHLY_STATEMENTS_SQL),
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, run_sql
+from tessera.plans import jobs
 from tessera.plans import sensors as plans
 from tessera.sources.tables import read_table
 
@@ -16,6 +17,7 @@ CASES = [
     ("enrich_sensor_chain", plans.enrich_sensor_chain, plans.ENRICH_SENSOR_CHAIN_SQL),
     ("sensor_hourly_stats_by_region", plans.sensor_hourly_stats_by_region, plans.SENSOR_HOURLY_STATS_BY_REGION_SQL),
     ("sensor_outliers_by_site", plans.sensor_outliers_by_site, plans.SENSOR_OUTLIERS_BY_SITE_SQL),
+    ("sensor_feed", jobs.sensor_feed_reconcile_job, jobs.SENSOR_FEED_SQL),
     ("sensor_resent_readings", plans.sensor_resent_readings, plans.SENSOR_RESENT_READINGS_SQL),
 ]
 

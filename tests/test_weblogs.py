@@ -20,6 +20,7 @@ CASES = [
     ("traffic_by_date_hour", plans.traffic_by_date_hour, plans.TRAFFIC_BY_DATE_HOUR_SQL, False),
     ("error_share_by_hour", plans.error_share_by_hour, plans.ERROR_SHARE_BY_HOUR_SQL, False),
     ("top_pages_by_date", plans.top_pages_by_date, plans.TOP_PAGES_BY_DATE_SQL, False),
+    ("weblog_sessions", plans.weblog_sessions, plans.WEBLOG_SESSIONS_SQL, False),
     ("request_spikes", plans.request_spikes, plans.REQUEST_SPIKES_SQL, False),
     ("response_bytes_outliers", plans.response_bytes_outliers, plans.RESPONSE_BYTES_OUTLIERS_SQL, False),
 ]
