@@ -11,6 +11,7 @@ from tessera.operators import accesslog as log_ops
 from tessera.operators.sessions import sessions
 from tessera.operators.timeseries import temporal_analysis
 from tessera.operators.topk import approx_top_k, top_k, top_k_per_group
+from tessera.sources.storage import materialize
 from tessera.sources.tables import read_table
 
 TOP_N = 10
@@ -120,7 +121,8 @@ def response_bytes_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weblog_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of each client address, split by pauses over 30 minutes."""
-    return sessions(_clean(spark, tables_dir))
+    # The clean rows are stored once: visits read them in two ways.
+    return sessions(materialize(_clean(spark, tables_dir), "clean-log"))
 
 
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------

@@ -97,6 +97,13 @@ def test_csv_round_trip_keeps_empty_and_null(spark, scratch_dir):
     assert dict(files.read_csv_inferred(spark, os.path.join(scratch_dir, "ids")).dtypes)["id"] == "int"
 
 
+def test_csv_keeps_line_breaks_when_asked(spark, scratch_dir):
+    df = spark.createDataFrame([("a\nb", 1), ("c", 2)], "note string, n int")
+    files.write_csv(df, f"{scratch_dir}/lines")
+    back = files.read_csv(spark, f"{scratch_dir}/lines", schema=df.schema, multi_line=True)
+    assert sorted(map(tuple, back.collect())) == [("a\nb", 1), ("c", 2)]
+
+
 def test_archive_prunes_days(spark, scratch_dir):
     from tessera.operators import accesslog as ops
 
