@@ -29,3 +29,16 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, any_tables_dir, name, query, sql, ordered):
     assert_same_rows(query(spark, any_tables_dir), run_sql(any_tables_dir, sql), ordered=ordered)
+
+
+def test_one_busy_hour_is_a_spike(spark, scratch_dir):
+    """23 hours with one request, then an hour with five in one minute. Its baseline of 24 hours
+    has a mean of 28 / 24 and a sample deviation of 4 / sqrt(24), so it lies 4.7 deviations off."""
+    line = '198.51.100.{i} - - [01/Mar/2024:{h:02d}:07:{i:02d} +0000] "GET /a HTTP/1.1" 200 1'
+    lines = [line.format(i=1, h=h) for h in range(23)] + [line.format(i=i, h=23) for i in range(5)]
+    spark.createDataFrame([(text,) for text in lines], "value string").write.parquet(f"{scratch_dir}/access_log.parquet")
+    rows = sorted(plans.request_spikes(spark, scratch_dir).collect(), key=lambda r: r.window_start)
+    assert [r.is_outlier for r in rows] == [False] * 23 + [True]
+    last = rows[-1]
+    assert last.avg_metric == 5 and last.rolling_avg == pytest.approx(28 / 24)
+    assert last.rolling_stddev == pytest.approx(4 / 24**0.5)
