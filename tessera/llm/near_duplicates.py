@@ -10,12 +10,16 @@
    joined into the final components.
 
 At a similarity of 0.75, two sets share none of 32 bands of four minima with probability
-5e-6, and fall below the comparison's bar with probability 1e-6. Buckets and groups too large
-for one task are dealt out as pairs of blocks, so every pair still meets and memory is bounded.
+5e-6, and fall below the comparison's bar with probability 1e-6.
+
+A bucket or loose group too large for one task is dealt out in blocks. Every block also holds
+the same few leading texts, so a large family of copies is joined through them in one pass over
+its rows. Only texts that this leaves outside the family then meet all other blocks.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -35,8 +39,10 @@ HASHES = BANDS * ROWS
 LEAST_EQUAL = 72
 BLOCK = 1024
 BLOCK_SHINGLES = 2_000_000
+LEADS = 8
 COLUMNS = 4096
 SLOTS = 1 << 20
+LINKS = "a long, b long, family long"
 
 _random = np.random.default_rng(20240229)
 _A = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -94,13 +100,39 @@ def _signed(docs: DataFrame) -> DataFrame:
     return map_text(docs, "text", sign, schema)
 
 
-def _in_blocks(rows: DataFrame, group: str, parts: Column) -> DataFrame:
-    """Deal each group's rows out so that every pair of its rows meets under one ``task_key``."""
-    own = F.pmod(F.xxhash64("node"), parts)
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    key = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    rows = rows.withColumn("task_key", key).drop("own", "other")
-    return rows.repartition("task_key").sortWithinPartitions("task_key")
+def _by_task(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``task_key`` together, leading ones first."""
+    return rows.repartition("task_key").sortWithinPartitions("task_key", F.desc("lead"), "node")
+
+
+def _in_one_task(rows: DataFrame, compare: Callable) -> DataFrame:
+    """Links (a, b) inside buckets that a task can hold."""
+    rows = rows.withColumn("task_key", F.col("bucket")).withColumn("lead", F.lit(False))
+    return _by_task(rows).mapInArrow(compare, LINKS).select("a", "b")
+
+
+def _in_blocks(rows: DataFrame, compare: Callable) -> DataFrame:
+    """Links (a, b) that connect all that is linked inside buckets too large for a task.
+
+    ``rows`` is a stored table with columns bucket, node, parts (blocks to deal the bucket into),
+    weight (the share of a block that a row fills) and what ``compare`` reads.
+    """
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    leads = rows.groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(LEADS))).agg(F.min("node").alias("node"))
+    leads = rows.join(leads.select("bucket", "node"), ["bucket", "node"]).withColumn("own", every("parts"))
+    blocks = rows.withColumn("lead", F.lit(False)).unionByName(leads.withColumn("lead", F.lit(True)))
+    blocks = _by_task(blocks.withColumn("task_key", F.xxhash64("bucket", "own")))
+    found = materialize(blocks.mapInArrow(compare, LINKS), "block-links")
+
+    family = found.where("family is not null").select(F.col("family").alias("bucket"), F.col("a").alias("node"))
+    outside = rows.join(family, ["bucket", "node"], "left_anti")
+    others = outside.groupBy("bucket").agg(F.ceil(F.sum("weight")).cast("int").alias("others"))
+    outside = outside.join(others, "bucket").withColumn("other", F.pmod(F.xxhash64("node", F.lit(2)), "others").cast("int"))
+    outside = outside.withColumn("own", every("parts"))
+    meeting = rows.join(others, "bucket").withColumn("other", every("others")).unionByName(outside)
+    meeting = meeting.withColumn("task_key", F.xxhash64("bucket", "own", "other")).withColumn("lead", F.lit(False))
+    return found.unionByName(_by_task(meeting).mapInArrow(compare, LINKS)).select("a", "b")
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -118,13 +150,16 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield rest.combine_chunks(), np.array([0, rest.num_rows])
 
 
-def spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+def spanning_links(
+    count: int, near: Callable[[int, np.ndarray], np.ndarray], start: int = 0
+) -> Iterator[tuple[int, int]]:
     """Links (member, root) that connect what ``near`` connects among ``count`` items.
 
     ``near(item, others)`` says which of the others are linked with an item. Items already
-    reached are not compared again.
+    reached are not compared again. The first root is ``start``.
     """
     left = np.arange(count)
+    left = np.concatenate((left[start:], left[:start]))
     while len(left) > 1:
         root, left = int(left[0]), left[1:]
         waiting = [root]
@@ -136,25 +171,38 @@ def spanning_links(count: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
             left = left[~hit]
 
 
-def _edges(nodes: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
-    at = np.array(links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(nodes[at[:, 0]]), pa.array(nodes[at[:, 1]])], ["a", "b"])
+def _family_links(leads: int, count: int, near: Callable) -> Iterator[tuple[int, int, bool]]:
+    """Spanning links, and whether each joins an item to the family that most leads belong to.
+
+    The leads come first. They are the same in all blocks of a bucket, and so is their family.
+    """
+    roots = Counter(root for _, root in spanning_links(leads, near))
+    family = max(roots, key=lambda x: (roots[x], -x), default=0)
+    return ((member, root, leads > 0 and root == family) for member, root in spanning_links(count, near, family))
+
+
+def _edges(table: pa.Table, links: list[tuple[int, int, bool]]) -> pa.RecordBatch:
+    at = np.array(links, np.int64).reshape(-1, 3)
+    nodes, buckets = table.column("node").to_numpy(), table.column("bucket").to_numpy()
+    family = pa.array(buckets[at[:, 0]], mask=at[:, 2] == 0)
+    return pa.RecordBatch.from_arrays([pa.array(nodes[at[:, 0]]), pa.array(nodes[at[:, 1]]), family], ["a", "b", "family"])
 
 
 def _likely_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, cuts in _whole_groups(batches):
-        nodes = table.column("node").to_numpy()
+        leads = table.column("lead").to_numpy()
         low = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(-1, HASHES)
-        links: list[tuple[int, int]] = []
+        links: list[tuple[int, int, bool]] = []
         pairs = cuts[:-1][np.diff(cuts) == 2]
         equal = (low[pairs] == low[pairs + 1]).sum(axis=1) >= LEAST_EQUAL
-        links += [(x + 1, x) for x in pairs[equal].tolist()]
+        links += [(x + 1, x, False) for x in pairs[equal].tolist()]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b - a > 2:
                 own = low[a:b]
                 near = lambda item, others, own=own: (own[others] == own[item]).sum(axis=1) >= LEAST_EQUAL
-                links += [(a + x, a + y) for x, y in spanning_links(b - a, near)]
-        yield _edges(nodes, links)
+                found = _family_links(int(leads[a:b].sum()), b - a, near)
+                links += [(a + x, a + y, inside) for x, y, inside in found]
+        yield _edges(table, links)
 
 
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -178,7 +226,7 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
 
 def _confirmed_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, cuts in _whole_groups(batches):
-        nodes, links = table.column("node").to_numpy(), []
+        leads, links = table.column("lead").to_numpy(), []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b - a > 1:
                 sets = shingle_sets(table.column("text").slice(a, b - a))
@@ -187,8 +235,9 @@ def _confirmed_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 near = lambda item, others, common=common, size=size: (
                     100 * common[item, others] >= PERCENT * (size[item] + size[others] - common[item, others])
                 )
-                links += [(a + x, a + y) for x, y in spanning_links(b - a, near)]
-        yield _edges(nodes, links)
+                found = _family_links(int(leads[a:b].sum()), b - a, near)
+                links += [(a + x, a + y, inside) for x, y, inside in found]
+        yield _edges(table, links)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -217,24 +266,33 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "text-classes",
     )
 
-    bands = classes.select("node", F.explode("bands").alias("band"))
-    crowded = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = bands.join(crowded, "band").join(classes.select("node", "minima"), "node")
-    members = _in_blocks(members, "band", F.ceil(F.col("size") / BLOCK).cast("int"))
-    likely = members.select("task_key", "node", "minima").mapInArrow(_likely_links, "a long, b long")
+    bands = classes.select("node", F.explode("bands").alias("bucket"))
+    crowded = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    crowded = materialize(crowded.select("bucket", parts.alias("parts")), "crowded-bands")
+
+    def members(sizes: DataFrame) -> DataFrame:
+        return bands.join(sizes, "bucket").join(classes.select("node", "minima"), "node")
+
+    large = members(crowded.where("parts > 1").withColumn("weight", F.lit(1 / BLOCK)))
+    likely = _in_one_task(members(crowded.where("parts = 1").select("bucket")), _likely_links)
+    likely = likely.unionByName(_in_blocks(materialize(large, "large-bands"), _likely_links))
 
     loose = connected_components(likely).join(classes.select("node", "row_key", "n_shingles"), "node")
     loose = materialize(loose, "loose-groups")
-    parts = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sizes = loose.groupBy("component").agg(F.ceil(parts).cast("int").alias("parts"))
+    loose = loose.withColumnRenamed("component", "bucket")
+    loose = loose.withColumn("weight", F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES))
+    sizes = loose.groupBy("bucket").agg(F.ceil(F.sum("weight")).cast("int").alias("parts"))
     # At most SLOTS numbers are broadcast. They spare most texts the shuffle of the exact join.
     slot = F.pmod("row_key", F.lit(SLOTS))
     slots = F.broadcast(loose.select(slot.alias("slot")).distinct())
     full = texts.select("row_key", "text", slot.alias("slot")).join(slots, "slot", "left_semi")
     full = full.select("row_key", "text").join(loose.select("row_key"), "row_key", "left_semi")
     full = full.groupBy("row_key").agg(F.first("text").alias("text"))
-    groups = _in_blocks(full.join(loose, "row_key").join(sizes, "component"), "component", F.col("parts"))
-    confirmed = groups.select("task_key", "node", "text").mapInArrow(_confirmed_links, "a long, b long")
+    groups = full.join(loose, "row_key").join(sizes, "bucket").select("bucket", "node", "parts", "weight", "text")
+    groups = materialize(groups, "loose-texts")
+    confirmed = _in_one_task(groups.where("parts = 1").select("bucket", "node", "text"), _confirmed_links)
+    confirmed = confirmed.unionByName(_in_blocks(groups.where("parts > 1"), _confirmed_links))
 
     joined = connected_components(confirmed).join(classes.select("node", "least_id"), "node")
     joined = materialize(joined, "components")

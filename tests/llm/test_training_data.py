@@ -105,7 +105,9 @@ def test_packing_holds_every_id_once(spark, odd_rows):
     assert [x for ids in whole for x in ids] == [*np.frombuffer(encoded, "<u4").tolist(), 1]
 
 
-def test_near_duplicates_match_comparing_all_pairs(spark, odd_rows):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 8])
+def test_near_duplicates_match_comparing_all_pairs(spark, odd_rows, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)  # with 8, groups are dealt out in blocks
     rng = random.Random(2)
     base = [rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(120)]
     rows = list(odd_rows)
