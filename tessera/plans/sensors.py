@@ -14,6 +14,7 @@ from tessera.operators.timeseries import (
     window_partials,
     window_stats,
 )
+from tessera.operators.timegrid import hourly_series
 from tessera.sources.tables import read_table
 
 
@@ -108,6 +109,12 @@ def sensor_outliers_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyze_stats(stats, ["site_code", "kind"], 24, 3.0)
 
 
+def sensor_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's readings brought onto full UTC hours, so that sensors compare hour by hour.
+    Gaps of more than a day stay open."""
+    return hourly_series(_readings(spark, tables_dir), "sensor_id", "ts", "value", max_gap_hours=24)
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------
 
 
@@ -186,3 +193,18 @@ FROM (SELECT sensor_id, epoch_us(ts) AS us, CASE WHEN isnan(value) THEN NULL ELS
       FROM sensor_readings)
 GROUP BY sensor_id, us // 1000000 HAVING count(*) > 1
 """
+
+SENSOR_HOURLY_SERIES_SQL = """
+WITH readings AS (
+  SELECT sensor_id, epoch_us(ts) AS us, avg(value) AS v FROM sensor_readings WHERE isfinite(value) GROUP BY ALL),
+steps AS (
+  SELECT *, lead(us) OVER w AS next_us, lead(v) OVER w AS next_v
+  FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY us)),
+inside AS (
+  SELECT *, unnest(range((us // 3600000000 + 1) * 3600000000, next_us, 3600000000)) AS h
+  FROM steps WHERE next_us - us <= 86400000000)
+SELECT sensor_id, make_timestamp(us) AS hour, v AS value, 0.0::DOUBLE AS gap_seconds
+FROM readings WHERE us % 3600000000 = 0
+UNION ALL
+SELECT sensor_id, make_timestamp(h), v + (next_v - v) * (h - us) / (next_us - us), (next_us - us) / 1e6 FROM inside
+"""
