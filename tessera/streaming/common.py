@@ -11,6 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
 FILES_PER_BATCH = 1000
+COMPACTED_EVERY = 50
+_MARK = StructType([StructField("compacted", LongType(), True)])
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -49,6 +51,36 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _last_compacted(spark: SparkSession, root: str) -> int:
+    marks = read_batches(spark, f"{root}/_compacted/marks", _MARK)
+    return marks.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+
+
+def current_rows(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key under ``root``: the last compacted table and later batches."""
+    root, done = root.rstrip("/"), _last_compacted(spark, root.rstrip("/"))
+    updates = read_batches(spark, root, schema).where(F.col(BATCH) > done)
+    if done >= 0:
+        compacted = read_batches(spark, f"{root}/_compacted/rows", schema)
+        updates = updates.unionByName(compacted.where(F.col(BATCH) == done))
+    values = [x for x in schema.names if x not in keys]
+    return latest_per_key(updates, keys, values).select(*schema.names)
+
+
+def write_updates(df: DataFrame, root: str, batch_id: int, schema: StructType, keys: Sequence[str]) -> None:
+    """Write the rows a micro-batch changed; every ``COMPACTED_EVERY`` batches, all current rows.
+
+    A compacted table counts once its mark is written, so a stop in between costs nothing and a
+    repeated batch leaves it alone. Nothing is deleted: older batches may be removed by hand.
+    """
+    root = root.rstrip("/")
+    write_batch(df.select(*schema.names), root, batch_id)
+    spark = df.sparkSession
+    if (batch_id + 1) % COMPACTED_EVERY == 0 and _last_compacted(spark, root) < batch_id:
+        write_batch(current_rows(spark, root, schema, keys), f"{root}/_compacted/rows", batch_id)
+        write_batch(spark.createDataFrame([(batch_id,)], _MARK), f"{root}/_compacted/marks", batch_id)
+
+
 def start(
     stream: DataFrame,
     checkpoint_dir: str,

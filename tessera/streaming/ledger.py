@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from tessera.functions.money import EXACT_MONEY, exact_sum, to_cents
 from tessera.sources.tables import LEDGER_SCHEMA
-from tessera.streaming.common import latest_per_key, read_batches, read_stream, start, write_batch
+from tessera.streaming.common import current_rows, read_stream, start, write_updates
 
 _UPDATE_SCHEMA = StructType(
     [
@@ -37,12 +37,12 @@ def start_balance_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("customer_code", "entries", "_sum"), output_dir, batch_id)
+        write_updates(batch, output_dir, batch_id, _UPDATE_SCHEMA, ["customer_code"])
 
     return start(per_code, checkpoint_dir, publish, output_mode="update", available_now=available_now)
 
 
 def balance_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current per-code result: ``customer_code``, ``entries``, ``balance`` (cents)."""
-    latest = latest_per_key(read_batches(spark, output_dir, _UPDATE_SCHEMA), ["customer_code"], ["entries", "_sum"])
+    latest = current_rows(spark, output_dir, _UPDATE_SCHEMA, ["customer_code"])
     return latest.select("customer_code", "entries", to_cents(F.col("_sum")).alias("balance"))

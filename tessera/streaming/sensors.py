@@ -10,13 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from tessera.functions.money import nan_to_null
 from tessera.operators.timeseries import flag_outliers, rolling_stats
 from tessera.sources.tables import READING_SCHEMA
-from tessera.streaming.common import (
-    latest_per_key,
-    read_batches,
-    read_stream,
-    start,
-    write_batch,
-)
+from tessera.streaming.common import current_rows, read_stream, start, write_updates
 
 STATS_SCHEMA = StructType(
     [
@@ -28,7 +22,7 @@ STATS_SCHEMA = StructType(
         StructField("stddev_metric", DoubleType(), True),
     ]
 )
-_STATS = ["window_end", "avg_metric", "sum_metric", "stddev_metric"]
+_WINDOW = ["sensor_id", "window_start"]
 
 
 def _window_aggregate(readings: DataFrame, duration: str) -> DataFrame:
@@ -60,15 +54,14 @@ def start_window_stats_stream(
     stats = _window_aggregate(read_stream(spark, source_dir, READING_SCHEMA), duration)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output_dir, batch_id)
+        write_updates(batch, output_dir, batch_id, STATS_SCHEMA, _WINDOW)
 
     return start(stats, checkpoint_dir, publish, output_mode="update", available_now=available_now)
 
 
 def window_stats_result(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current statistics: the newest version of every (sensor, window)."""
-    latest = latest_per_key(read_batches(spark, output_dir, STATS_SCHEMA), ["sensor_id", "window_start"], _STATS)
-    return latest.select(*[f.name for f in STATS_SCHEMA.fields])
+    return current_rows(spark, output_dir, STATS_SCHEMA, _WINDOW)
 
 
 def start_outlier_stream(

@@ -12,6 +12,7 @@ from tessera.plans import incremental
 from tessera.plans.incremental import LedgerSummaryStore, merge_log_batch
 from tessera.sources.archive import read_archive
 from tessera.sources.tables import LEDGER_SCHEMA
+from tessera.streaming import common
 from tessera.streaming import ledger as ledger_stream
 from tessera.streaming import weblogs as log_stream
 
@@ -72,7 +73,9 @@ def test_incremental_archive_rewrites_only_touched_days(spark, scratch_dir):
     assert sorted(r.date for r in read_archive(spark, archive).collect()) == ["2024-03-01", "2024-03-02"]
 
 
-def test_balance_stream_survives_a_restart(spark, scratch_dir):
+@pytest.mark.parametrize("every", [common.COMPACTED_EVERY, 2])
+def test_balance_stream_survives_a_restart(spark, scratch_dir, monkeypatch, every):
+    monkeypatch.setattr(common, "COMPACTED_EVERY", every)
     source, root = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
     d = dt.date(2024, 1, 1)
     parts = [
@@ -126,3 +129,15 @@ def test_stopped_archive_merge_loses_nothing(spark, scratch_dir, monkeypatch):
     assert read_archive(spark, archive).count() == 4
     with pytest.raises(ValueError):
         merge_log_batch(spark, archive, store, batch, 1)  # never merged, and too late
+
+
+def test_compacted_batches_are_not_read_again(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "COMPACTED_EVERY", 2)
+    schema, root = common.StructType().add("name", "string").add("total", "long"), f"{scratch_dir}/out"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("a", 5), ("c", 1)]]
+    for number, rows in enumerate(batches):
+        common.write_updates(spark.createDataFrame(rows, schema), root, number, schema, ["name"])
+    common.write_updates(spark.createDataFrame(batches[1], schema), root, 1, schema, ["name"])  # repeated after a stop
+    common.write_batch(spark.createDataFrame([("never read", 9)], schema), root, 0)
+    found = common.current_rows(spark, root, schema, ["name"])
+    assert sorted(map(tuple, found.collect())) == [("a", 5), ("b", 1), ("c", 1)]

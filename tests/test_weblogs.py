@@ -42,3 +42,21 @@ def test_one_busy_hour_is_a_spike(spark, scratch_dir):
     last = rows[-1]
     assert last.avg_metric == 5 and last.rolling_avg == pytest.approx(28 / 24)
     assert last.rolling_stddev == pytest.approx(4 / 24**0.5)
+
+
+def test_one_large_response_is_an_outlier(spark, scratch_dir):
+    """A request every 5 minutes, so each 10-minute window holds two; the 13th response is larger.
+
+    The first window with it averages 250 against eleven of 100: 11 / sqrt(12) = 3.2 deviations
+    off. The next one, with 400, shares its baseline with that one and lies only 2.8 off.
+    """
+    line = '198.51.100.1 - - [01/Mar/2024:{h:02d}:{m:02d}:00 +0000] "GET /a HTTP/1.1" 200 {size}'
+    lines = [line.format(h=i // 12, m=i % 12 * 5, size=400 if i == 12 else 100) for i in range(13)]
+    lines.append(line.format(h=0, m=0, size="-").replace("GET", "POST"))
+    spark.createDataFrame([(text,) for text in lines], "value string").write.parquet(f"{scratch_dir}/access_log.parquet")
+    rows = sorted(plans.response_bytes_outliers(spark, scratch_dir).collect(), key=lambda r: (r.method, r.window_start))
+    gets, posts = [r for r in rows if r.method == "GET"], [r for r in rows if r.method == "POST"]
+    assert [r.avg_metric for r in gets] == [100] * 12 + [250, 400]
+    assert [r.is_outlier for r in gets] == [False] * 12 + [True, False]
+    assert gets[12].rolling_avg == pytest.approx(112.5) and gets[13].rolling_avg == pytest.approx(137.5)
+    assert [(r.avg_metric, r.is_outlier) for r in posts] == [(None, False)] * 2
