@@ -7,8 +7,8 @@ from how many different bytes have followed (method C), and the bytes already ru
 excluded from the shorter context's counts.
 
 Counts cover all training text. Sequences with less than ``LEAST_SHARE`` of it are pruned and
-what they held counts towards the escape from their context, so the trie that each task receives has at most ``1 / LEAST_SHARE`` entries at each depth however
-large the corpus is.
+what they held counts towards the escape from their context, so the trie that each task
+receives has at most ``1 / LEAST_SHARE`` entries at each depth however large the corpus is.
 """
 
 from __future__ import annotations
