@@ -6,9 +6,11 @@ byte never followed there, the coder escapes to the next shorter context, at a p
 from how many different bytes have followed (method C), and the bytes already ruled out are
 excluded from the shorter context's counts.
 
-Counts cover all training text. Sequences with less than ``LEAST_SHARE`` of it are pruned and
-what they held counts towards the escape from their context, so the trie that each task
-receives has at most ``1 / LEAST_SHARE`` entries at each depth however large the corpus is.
+The model is the whole trie of all training text and grows with it. Each task receives the
+probabilities of the sequences that make up at least ``LEAST_SHARE`` of the text, at most
+``1 / LEAST_SHARE`` however large the corpus is. All other sequences of the texts meet the
+stored counts in a shuffle by the newest ``SHORT`` bytes of context: the counts of every longer
+context with that ending are in one place, and those of the shorter ones are few.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ DEPTH = 5
 LEAST_SHARE = 2e-7
 FREQUENT_SHARE = 1e-6
 GATHERED_KEYS = 2_000_000
+LOOKED_UP_ROWS = 1_000_000
+SHORT = 3
 
 
 def _low(keys: np.ndarray, characters: int) -> np.ndarray:
@@ -181,6 +185,56 @@ class Trie:
         return chance
 
 
+def _whole_trie(short: tuple[np.ndarray, np.ndarray], keys: np.ndarray, counts: np.ndarray) -> Trie:
+    """The unpruned trie: up to ``SHORT`` bytes from ``short``, longer sequences from ``keys``."""
+    sequences, numbers, totals = [], [], []
+    for size in range(1, DEPTH + 2):
+        held, number = short if size <= SHORT else (keys, counts)
+        sequence, at = np.unique(_low(held, size), return_inverse=True)
+        number = np.bincount(at, number, len(sequence)).astype(np.int64)
+        context, at = np.unique(sequence >> np.uint64(8), return_inverse=True)
+        sequences.append(sequence)
+        numbers.append(number)
+        totals.append((context, np.bincount(at, number, len(context)).astype(np.int64)))
+    return Trie(sequences, numbers, totals)
+
+
+def _looked_up(
+    batches: Iterable[pa.RecordBatch], short: tuple[np.ndarray, np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Sums of log10 probabilities for each row that asks for sequences.
+
+    The columns are ending, row, key and n, sorted by ending and row. Trained sequences have row
+    -1, so they come before everything that is asked about contexts with their ending, and only
+    those of the last ending are still needed when the next ``limit`` rows are read.
+    """
+
+    def answers(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        ending, row, key, n = (x.to_numpy() for x in table.columns)
+        trained, key = row < 0, key.astype(np.uint64)
+        owner, at = np.unique(row[~trained], return_inverse=True)
+        chance = np.zeros(0)
+        if len(owner):
+            asked, place = np.unique(key[~trained], return_inverse=True)
+            chance = _whole_trie(short, key[trained], n[trained]).log_chances(asked)[place] / np.log(10)
+        columns = [pa.array(owner), pa.array(np.bincount(at, chance, len(owner)))]
+        rest = table.filter(pa.array(trained & (ending == ending[-1]))).combine_chunks().to_batches()
+        return pa.RecordBatch.from_arrays(columns, ["row", "chance"]), rest
+
+    parts, fresh = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            parts.append(batch)
+            fresh += batch.num_rows
+        if fresh >= limit:
+            found, parts = answers(parts)
+            fresh = 0
+            yield found
+    if fresh:
+        yield answers(parts)[0]
+
+
 def score_texts(docs: DataFrame, trained: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score whole texts with models of all ``trained`` texts; one row for each row of ``docs``.
 
@@ -191,7 +245,7 @@ def score_texts(docs: DataFrame, trained: DataFrame, id_column: str = "doc_id",
     and every byte is equally likely.
 
     Counts of the most frequent words, at most ``1 / FREQUENT_SHARE``, go to every task; the
-    other words of each text are joined with the full table of counts.
+    other words of each text are joined with the full table of counts. So are byte sequences.
     """
     texts = trained.select(F.col(text_column).cast("string").alias("text"))
     n_texts = texts.count()
@@ -203,34 +257,38 @@ def score_texts(docs: DataFrame, trained: DataFrame, id_column: str = "doc_id",
     share = np.log10(n_tokens + n_distinct + 1)
 
     frequent = word_counts.where(F.col("n") >= max(2, int(FREQUENT_SHARE * n_words))).toArrow()
-    sequences = counts.where("kind = 1")
+    sequences = counts.where("kind = 1").select("key", "n")
     n_bytes = sequences.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    low = F.explode(F.array(*(F.struct(F.lit(x).alias("size"), F.col("key").bitwiseAND((1 << 8 * x) - 1).alias("key"))
-                              for x in range(1, DEPTH + 2))))
-    nodes = sequences.select(low.alias("x"), "n").groupBy("x.size", "x.key").agg(F.sum("n").alias("n"))
-    nodes = materialize(nodes, "trie-nodes")
-    context = F.shiftrightunsigned("key", 8).alias("key")
-
-    def by_size(counted: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Keys and counts of the rows that reach the least share, for each length."""
-        table = counted.where(F.col("n") >= LEAST_SHARE * n_bytes).toArrow()
-        size, key, n = (table.column(x).to_numpy() for x in ("size", "key", "n"))
-        return [(key[size == x].astype(np.uint64), n[size == x]) for x in range(1, DEPTH + 2)]
-
-    kept = by_size(nodes) if n_bytes else []
-    totals = by_size(nodes.groupBy("size", context).agg(F.sum("n").alias("n"))) if n_bytes else []
-    trie = Trie([x[0] for x in kept], [x[1] for x in kept], totals)
+    least = LEAST_SHARE * n_bytes
+    contexts = sequences.groupBy(F.shiftrightunsigned("key", 8).alias("key"))
+    contexts = contexts.agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where(F.col("n") >= least)
+    # No more than 256 ** SHORT rows, and far fewer in any text.
+    endings = sequences.groupBy(F.col("key").bitwiseAND((1 << 8 * SHORT) - 1).alias("key")).agg(F.sum("n").alias("n"))
+
+    def columns(counted: DataFrame) -> list[np.ndarray]:
+        key, *numbers = (x.to_numpy() for x in counted.toArrow().columns)
+        return [key.astype(np.uint64), *numbers]
+
+    key, n = columns(sequences.where(F.col("n") >= least))
+    context, total, kinds = columns(contexts)
+    at = HashIndex(context).find(key >> np.uint64(8))
+    common = HashIndex(key), np.log10(n / (total + kinds)[at])
+    short = docs.sparkSession.sparkContext.broadcast(tuple(columns(endings)))
     known = HashIndex(frequent.column("key").to_numpy().view(np.uint64)), frequent.column("n").to_numpy()
-    model = docs.sparkSession.sparkContext.broadcast((trie, known))
+    model = docs.sparkSession.sparkContext.broadcast((common, known))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, (index, often) = model.value
+        (common, chances), (index, often) = model.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch, "text"):
                 found = words(part.column("text"), lower=True)
                 keys, first = _sequences(found)
-                chance = sums(trie.log_chances(keys), first) / np.log(10)
+                place = common.find(keys)
+                stored = place >= 0
+                chance = np.zeros(len(keys))
+                chance[stored] = chances[place[stored]]
+                asked = np.concatenate(([0], np.cumsum(~stored)))[first].astype(np.int32)
                 hashes = found.hashes()
                 place = index.find(hashes)
                 seen = place >= 0
@@ -243,24 +301,37 @@ def score_texts(docs: DataFrame, trained: DataFrame, id_column: str = "doc_id",
                     pa.array(found.counts + 1),
                     pa.array(sums(seen.astype(np.int64), found.first) + (n_texts > 0)),
                     pa.array(sums(base, found.first) + np.log10(n_texts + 1) - (found.counts + 1) * share),
-                    pa.array(chance),
+                    pa.array(sums(chance, first)),
                     pa.ListArray.from_arrays(rare, hashes[~seen].view(np.int64)),
+                    pa.ListArray.from_arrays(asked, keys[~stored].view(np.int64)),
                 ]
                 row += part.num_rows
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"]
+    names = ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare", "asked"]
     asked = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = asked.schema[0].dataType.simpleString()
-    schema = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double"
+    schema += ", rare array<long>, asked array<long>"
     scored = materialize(asked.mapInArrow(score, schema), "text-scores")
-    more = scored.select("row", F.explode("rare").alias("key")).join(word_counts, "key").groupBy("row")
-    more = more.agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+    more = scored.select("row", F.explode("rare").alias("key")).join(word_counts, "key")
+    gain = F.log10(F.col("n") + 1).alias("gain")
+    more = more.select("row", F.lit(1).alias("found"), gain, F.lit(0.0).alias("chance"))
+
+    ending = F.shiftrightunsigned("key", 8).bitwiseAND((1 << 8 * SHORT) - 1).alias("ending")
+    trained_rows = sequences.select(ending, F.lit(-1).cast("long").alias("row"), "key", "n")
+    asked_rows = scored.select("row", F.explode("asked").alias("key"))
+    asked_rows = asked_rows.select(ending, "row", "key", F.lit(0).cast("long").alias("n"))
+    together = trained_rows.unionByName(asked_rows).repartition("ending").sortWithinPartitions("ending", "row")
+    limit = LOOKED_UP_ROWS
+    looked_up = together.mapInArrow(lambda batches: _looked_up(batches, short.value, limit), "row long, chance double")
+    more = more.unionByName(looked_up.select("row", F.lit(0).alias("found"), F.lit(0.0).alias("gain"), "chance"))
+    more = more.groupBy("row").agg(*(F.sum(x).alias(x) for x in ("found", "gain", "chance")))
     return scored.join(more, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"),
     )

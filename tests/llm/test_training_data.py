@@ -259,6 +259,23 @@ def test_likelihoods(spark, odd_rows):
     assert all(r.score < 0 and r.train_tokens == total for r in found)
 
 
+@pytest.mark.parametrize("least_share,rows", [(2e-7, 1_000_000), (0.01, 1_000_000), (0.01, 50)])
+def test_likelihoods_use_every_trained_sequence(spark, monkeypatch, least_share, rows):
+    monkeypatch.setattr(ppm, "LEAST_SHARE", least_share)
+    monkeypatch.setattr(ppm, "LOOKED_UP_ROWS", rows, raising=False)
+    rng = random.Random(9)
+    trained = [sentence(rng, 30) for _ in range(40)] + ["Zephyr quartz jynx."]
+    asked = ["Zephyr quartz jynx.", "The zephyr stone, wholly new: ü.", sentence(rng), "", None]
+    found = ppm.score_texts(table(spark, list(enumerate(asked))), table(spark, list(enumerate(trained))))
+    keys, _ = ppm._sequences(ppm.words(pa.array(trained), lower=True))
+    counted = [np.unique(ppm._low(keys, size), return_counts=True) for size in range(1, 7)]
+    totals = [np.unique(ppm._low(keys, size) >> np.uint64(8), return_counts=True) for size in range(1, 7)]
+    trie = ppm.Trie([x[0] for x in counted], [x[1] for x in counted], totals)
+    chance = lambda text: trie.log_chances(ppm._sequences(ppm.words(pa.array([text], "string"), lower=True))[0]).sum()
+    expected = {i: pytest.approx(chance(text) / np.log(10)) for i, text in enumerate(asked)}
+    assert {r.doc_id: r.score for r in found.collect()} == expected
+
+
 def test_empty_tables(spark, scratch_dir):
     docs = table(spark, [])
     labelled = spark.createDataFrame([], "text string, toxic long, lang string")
