@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.arrowtext import Words, map_text, mix, span_hashes, utf8, words
+from tessera.sources.storage import materialize
 
 SAMPLE_ROWS = 12_000
 BEGINNINGS = (4, 5, 6)
@@ -25,7 +26,8 @@ LEAST_DOCUMENTS = 6
 LEAST_RATIO = 25.0
 AROUND = 8
 CLEAN_WINDOWS = 1
-MOST_WINDOWS = 40_000
+MOST_WINDOWS = 150_000
+TRAINED_TOGETHER = 10_000
 STEPS = 100
 SEGMENT = 512
 OVERLAP = 64
@@ -106,16 +108,23 @@ class ToxicityModel:
 
 
 def _train(places: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Maximum likelihood of labelled windows (window, word, feature) by Adam."""
+    """Maximum likelihood of labelled windows (window, word, feature) by Adam.
+
+    Every step goes over all windows, ``TRAINED_TOGETHER`` at a time to bound its memory.
+    """
     windows, length, _ = places.shape
     weights, moves = np.zeros(FEATURES + 1), np.zeros((2, 2))
-    used, at = np.unique(places, return_inverse=True)
-    at = at.reshape(places.shape)
+    is_used = np.zeros(FEATURES, bool)
+    is_used[places] = True
+    used = np.flatnonzero(is_used)
+    number = np.cumsum(is_used, dtype=np.int32) - np.int32(1)
     own = np.zeros(len(used) + 4)  # the used features' weights, the bias and three moves
     mean, square = np.zeros_like(own), np.zeros_like(own)
     pairs = [(0, 1), (1, 0), (1, 1)]
-    seen = [((toxic[:, :-1] == a) & (toxic[:, 1:] == b)).sum() for a, b in pairs]
-    for step in range(1, STEPS + 1):
+
+    def excess_of(at: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """How much more of each feature and move the field expects than these windows hold."""
+        seen = [((toxic[:, :-1] == a) & (toxic[:, 1:] == b)).sum() for a, b in pairs]
         lift = np.exp(np.clip(own[at].sum(axis=2) + own[-4], -LIMIT, LIMIT))
         (oo, ot), (to, tt) = np.exp([[0.0, own[-3]], [own[-2], own[-1]]])
         ahead, back = np.empty_like(lift), np.ones_like(lift)
@@ -131,9 +140,13 @@ def _train(places: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
         total = sum(joint)
         expected = [(x / total).sum() for x in joint[1:]]
         excess = (chance - toxic).ravel()
-        gradient = np.bincount(at.ravel(), np.repeat(excess, places.shape[2]), len(own))
+        gradient = np.bincount(at.ravel(), np.repeat(excess, at.shape[2]), len(own))
         gradient[-4:] = [excess.sum(), *(e - s for e, s in zip(expected, seen, strict=True))]
-        gradient = gradient / windows + 1e-6 * own
+        return gradient
+
+    parts = [slice(x, x + TRAINED_TOGETHER) for x in range(0, windows, TRAINED_TOGETHER)]
+    for step in range(1, STEPS + 1):
+        gradient = sum(excess_of(number[places[x]], toxic[x]) for x in parts) / windows + 1e-6 * own
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         own -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -171,10 +184,13 @@ def fit_toxicity_model(docs: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of labelled documents: columns text and toxic (0 or 1).
 
     What reaches the driver is bounded by the sample: the features that mark toxic documents,
-    ``MOST_WINDOWS`` short windows of feature numbers, and one number for each document.
+    short windows of feature numbers, and one number for each document. All windows are learned
+    from; only if very long documents give more than ``MOST_WINDOWS`` with marked words, or
+    without, an even share of that kind is chosen by a hash of text and position.
     Without documents of both kinds no word is toxic and every text scores low.
     """
     docs = docs.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("long").alias("toxic"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
     telling = np.zeros(FEATURES, bool)
     telling[_telling(docs)] = True
     if not telling.any():
@@ -194,12 +210,24 @@ def fit_toxicity_model(docs: DataFrame) -> ToxicityModel:
         owner = np.searchsorted(found.first, middle, side="right") - 1
         start = np.maximum(middle - AROUND, found.first[owner]) if len(middle) else middle
         start = start[start + length <= found.first[np.minimum(owner + 1, len(found.first) - 1)]]
-        at = np.unique(start)[:, None] + np.arange(length)
+        start = np.unique(start)
+        owner = np.searchsorted(found.first, start, side="right") - 1
+        text = batch.column("text_hash").to_numpy()[owner].view(np.uint64)
+        place = mix(text ^ mix((start - found.first[owner] + 1).astype(np.uint64))) >> np.uint64(2)
+        at = start[:, None] + np.arange(length)
         rows = np.concatenate((places[at].reshape(len(at), -1), marked[at]), axis=1).astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.int32()))], ["window"])
-
-    table = map_text(docs, "text", cut, "window array<int>").limit(MOST_WINDOWS).toArrow()
-    rows = table.column(0).combine_chunks().values.to_numpy().reshape(table.num_rows, -1)
+        columns = [pa.array(list(rows), pa.list_(pa.int32())), pa.array(marked[at].any(axis=1))]
+        columns.append(pa.array(place.view(np.int64)))
+        return pa.RecordBatch.from_arrays(columns, ["window", "marked", "place"])
+
+    found = map_text(docs, "text", cut, "window array<int>, marked boolean, place long")
+    found = materialize(found, "toxicity-windows")
+    sizes = {x.marked: x["count"] for x in found.groupBy("marked").count().collect()}
+    below = {x: int(min(1.0, MOST_WINDOWS / max(1, sizes.get(x, 0))) * (1 << 62)) for x in (True, False)}
+    chosen = F.col("place") < F.when(F.col("marked"), F.lit(below[True])).otherwise(F.lit(below[False]))
+    table = found.where(chosen).select("place", "window").toArrow()
+    rows = table.column("window").combine_chunks().values.to_numpy().reshape(table.num_rows, -1)
+    rows = rows[np.argsort(table.column("place").to_numpy(), kind="stable")]
     model = _train(rows[:, :-length].reshape(len(rows), length, -1), rows[:, -length:])
 
     def strongest(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -222,6 +222,21 @@ def test_toxic_spans(spark):
     assert found[1].score > 0.5 > max(found[2].score, found[3].score) and not found[2].spans
 
 
+def test_toxic_words_of_every_partition_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_WINDOWS", 150)
+    rng = random.Random(10)
+    rows = []
+    for insult in ("blockhead", "nitwit"):  # one after the other, as if stored apart
+        for _ in range(150):
+            words = sentence(rng, 60).split()
+            words[30] = insult
+            rows += [(" ".join(words), 1), (sentence(rng, 60), 0)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "text string, toxic long")
+    model = toxicity.fit_toxicity_model(docs)
+    asked = [(1, "A quiet river, you nitwit, a stone bridge."), (2, "A quiet river, you blockhead, a stone bridge.")]
+    assert all(r.score > 0.5 and r.spans for r in toxicity.score_toxicity(table(spark, asked), model).collect())
+
+
 def test_languages(spark):
     rng = random.Random(8)
     other = "fluss stein markt fenster garten brief brücke kupfer wiese hafen straße".split()
