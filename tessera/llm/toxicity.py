@@ -111,6 +111,7 @@ def _train(places: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Maximum likelihood of labelled windows (window, word, feature) by Adam.
 
     Every step goes over all windows, ``TRAINED_TOGETHER`` at a time to bound its memory.
+    Words are labelled 1 or 0; -1 fills up the windows of short documents, at their end.
     """
     windows, length, _ = places.shape
     weights, moves = np.zeros(FEATURES + 1), np.zeros((2, 2))
@@ -127,19 +128,20 @@ def _train(places: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
         seen = [((toxic[:, :-1] == a) & (toxic[:, 1:] == b)).sum() for a, b in pairs]
         lift = np.exp(np.clip(own[at].sum(axis=2) + own[-4], -LIMIT, LIMIT))
         (oo, ot), (to, tt) = np.exp([[0.0, own[-3]], [own[-2], own[-1]]])
+        real = toxic >= 0
         ahead, back = np.empty_like(lift), np.ones_like(lift)
         ahead[:, 0] = lift[:, 0]
         for k in range(1, length):
             ahead[:, k] = lift[:, k] * (ahead[:, k - 1] * tt + ot) / (ahead[:, k - 1] * to + oo)
         for k in range(length - 2, -1, -1):
             coming = lift[:, k + 1] * back[:, k + 1]
-            back[:, k] = (tt * coming + to) / (ot * coming + oo)
+            back[:, k] = np.where(real[:, k + 1], (tt * coming + to) / (ot * coming + oo), 1.0)
         chance = ahead * back / (1 + ahead * back)
         coming = lift[:, 1:] * back[:, 1:]
         joint = [oo + 0 * coming, ot * coming, to * ahead[:, :-1], tt * ahead[:, :-1] * coming]
         total = sum(joint)
-        expected = [(x / total).sum() for x in joint[1:]]
-        excess = (chance - toxic).ravel()
+        expected = [(x / total)[real[:, 1:]].sum() for x in joint[1:]]
+        excess = np.where(real, chance - toxic, 0.0).ravel()
         gradient = np.bincount(at.ravel(), np.repeat(excess, at.shape[2]), len(own))
         gradient[-4:] = [excess.sum(), *(e - s for e, s in zip(expected, seen, strict=True))]
         return gradient
@@ -205,18 +207,20 @@ def fit_toxicity_model(docs: DataFrame) -> ToxicityModel:
         bad = batch.column("toxic").to_numpy()[found.document] == 1
         marked = bad & telling[places].any(axis=1)
         spread = np.linspace(0, 1, CLEAN_WINDOWS + 2)[1:-1]
-        clean = (found.first[:-1, None] + found.counts[:, None] * spread).astype(np.int64).ravel()
+        clean = (found.first[:-1, None] + found.counts[:, None] * spread).astype(np.int64)[found.counts > 0].ravel()
         middle = np.concatenate((np.flatnonzero(marked), clean))
         owner = np.searchsorted(found.first, middle, side="right") - 1
-        start = np.maximum(middle - AROUND, found.first[owner]) if len(middle) else middle
-        start = start[start + length <= found.first[np.minimum(owner + 1, len(found.first) - 1)]]
-        start = np.unique(start)
+        start = np.minimum(middle - AROUND, found.first[owner + 1] - length)
+        start = np.unique(np.maximum(start, found.first[owner]))
         owner = np.searchsorted(found.first, start, side="right") - 1
         text = batch.column("text_hash").to_numpy()[owner].view(np.uint64)
         place = mix(text ^ mix((start - found.first[owner] + 1).astype(np.uint64))) >> np.uint64(2)
         at = start[:, None] + np.arange(length)
-        rows = np.concatenate((places[at].reshape(len(at), -1), marked[at]), axis=1).astype(np.int32)
-        columns = [pa.array(list(rows), pa.list_(pa.int32())), pa.array(marked[at].any(axis=1))]
+        real = at < found.first[owner + 1][:, None]
+        at = np.where(real, at, start[:, None])
+        kinds = np.where(real, marked[at], -1)
+        rows = np.concatenate((places[at].reshape(len(at), -1), kinds), axis=1).astype(np.int32)
+        columns = [pa.array(list(rows), pa.list_(pa.int32())), pa.array((kinds == 1).any(axis=1))]
         columns.append(pa.array(place.view(np.int64)))
         return pa.RecordBatch.from_arrays(columns, ["window", "marked", "place"])
 

@@ -237,6 +237,17 @@ def test_toxic_words_of_every_partition_are_learned(spark, monkeypatch):
     assert all(r.score > 0.5 and r.spans for r in toxicity.score_toxicity(table(spark, asked), model).collect())
 
 
+def test_toxic_words_of_short_texts_are_learned(spark):
+    rng = random.Random(11)
+    rows = [(sentence(rng, rng.randint(1, 9)), 0) for _ in range(300)]
+    rows += [(f"{sentence(rng, rng.randint(1, 9))} {rng.choice(['blockhead', 'nitwit'])}", 1) for _ in range(80)]
+    rows += [("", 0), (None, 0)]
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic long"))
+    asked = [(1, "You nitwit"), (2, "A stone bridge"), (3, "blockhead")]
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, asked), model).collect()}
+    assert min(found[1], found[3]) > 0.5 > found[2]
+
+
 def test_languages(spark):
     rng = random.Random(8)
     other = "fluss stein markt fenster garten brief brücke kupfer wiese hafen straße".split()
