@@ -5,8 +5,8 @@ A line fails when most of it is not running text:
 * punctuation: it carries stray marks (``#*$%&<>`` or doubled ``!``) on a large share of its words;
 * navigation: it is cut up by menu separators (``|``, ``»``, ``•``), or is a few words without
   an end mark;
-* boilerplate: it holds a stock phrase of web pages, repeats an earlier line, or repeats its
-  own words over and over.
+* boilerplate: stock phrases of web pages make up a large share of its words, it repeats an
+  earlier line, or it repeats its own words over and over.
 
 A document is rejected when it keeps too small a share of its words, or when whole-text counts
 fail (too few words, too many words in repeated passages).
@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrowtext import map_text, mix, span_hashes, sums, utf8, windows, words
+from tessera.llm.arrowtext import Words, map_text, mix, span_hashes, sums, utf8, windows, words
 
 SYMBOLS = b"#*$%&|<>"
 STRAY = b"#*$%&<>"
 END_MARKS = b".!?:;\"')]}"
 BOILERPLATE = re.compile(
-    rb"cookie|javascript|all rights reserved|terms of (?:use|service)|privacy policy|sign (?:in|up)|"
+    rb"cookies?|javascript|all rights reserved|terms of (?:use|service)|privacy policy|sign (?:in|up)|"
     rb"log ?in|subscribe|click here|read more|lorem ipsum",
     re.IGNORECASE,
 )
@@ -37,6 +37,7 @@ REPEATED_PERCENT = 20
 WINDOW = 5
 MARKED_SHARE = 0.3
 SEPARATED_SHARE = 0.2
+STOCK_SHARE = 0.2
 ECHO_SHARE = 0.5
 SHORT_LINE = 4
 KEPT_SHARE = 0.6
@@ -48,6 +49,24 @@ MEASURES = (
 _NAMES = [x.split()[0] for x in MEASURES.split(", ")]
 
 
+_IN_WORD = np.array([x >= 128 or chr(x).isalnum() or x == ord("_") for x in range(256)])
+
+
+def _stock_words(data: np.ndarray, found: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words belong to a stock phrase that lies within one line and cuts no word."""
+    edges = np.zeros(len(found.starts) + 1, np.int64)
+    spans = [m.span() for m in BOILERPLATE.finditer(data.tobytes())] if len(starts) else []
+    if spans:
+        begin, stop = np.array(spans).T
+        line = np.searchsorted(starts, begin, side="right") - 1
+        whole = (line >= 0) & (stop <= ends[line])
+        whole &= (begin == starts[line]) | ~_IN_WORD[data[begin - 1]]
+        whole &= (stop == ends[line]) | ~_IN_WORD[data[np.minimum(stop, len(data) - 1)]]
+        np.add.at(edges, np.searchsorted(found.starts, begin[whole], side="right") - 1, 1)
+        np.add.at(edges, np.searchsorted(found.starts, stop[whole]), -1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def _seen_before(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each item equals an earlier one, or any other one, of the same owner."""
     keys = hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
@@ -88,11 +107,8 @@ def _measured(column: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.n
     stray = np.isin(last, np.frombuffer(STRAY, np.uint8)) | ((last == ord("!")) & (before_last == ord("!")))
     separators = np.concatenate(([0], np.cumsum(is_any(b"|") | _multibyte(data, "»") | _multibyte(data, "•"))))
     separators = separators[ends] - separators[starts]
-    stock = np.zeros(len(starts), bool)
-    if len(starts):
-        at = np.fromiter((m.start() for m in BOILERPLATE.finditer(data.tobytes())), np.int64)
-        line = np.searchsorted(starts, at, side="right") - 1
-        stock[line[(line >= 0) & (at < ends[line])]] = True
+    stock = sums(_stock_words(data, found, starts, ends).astype(np.int64), line_first)
+    stock = stock >= np.maximum(1, STOCK_SHARE * n_words)
     open_ended = ~np.isin(last[line_first[1:] - 1], np.frombuffer(END_MARKS, np.uint8)) if len(starts) else stock
     failed = (
         (sums(stray.astype(np.int64), line_first) >= MARKED_SHARE * n_words)

@@ -191,6 +191,16 @@ def test_line_rules(spark, odd_rows):
     assert line_rules.measure_lines(table(spark, odd_rows)).count() == len(odd_rows)
 
 
+def test_stock_phrases_fail_a_line_by_their_share(spark):
+    rng = random.Random(12)
+    long = f"{sentence(rng, 20)} Bake each cookie until golden, then log in to the diary. {sentence(rng, 20)}"
+    inside = "A design in copper.\nHer blog in winter."
+    text = f"{long}\n{inside}\nPlease sign in to subscribe."
+    docs = table(spark, [(1, text), (2, f"{long} Sign"), (3, f"in the garden.\n{long}")]).coalesce(1)
+    cleaned = {r.doc_id: r.text for r in line_rules.clean_lines(docs).collect()}
+    assert cleaned == {1: f"{long}\n{inside}", 2: f"{long} Sign", 3: f"in the garden.\n{long}"}
+
+
 def labelled_texts():
     rng = random.Random(6)
     good = ["\n".join(sentence(rng) for _ in range(rng.randint(2, 9))) for _ in range(600)]
