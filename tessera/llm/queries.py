@@ -22,6 +22,7 @@ from tessera.llm import (
     projected_neighbours,
     quality_model,
     toxicity,
+    url_filter,
 )
 from tessera.llm.sampling import bounded_sample, fold
 from tessera.sources.storage import fresh_folder
@@ -171,3 +172,18 @@ def mixed(docs: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the mixture draws, in which epoch."""
     return mixed(documents(spark, tables_dir)).select("doc_id", "lang", "source", "epoch")
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the url of every page is allowed: by rule, or by a model of the urls that rules decide."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES)
