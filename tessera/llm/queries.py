@@ -18,6 +18,7 @@ from tessera.llm import (
     near_duplicates,
     packed_tokens,
     packing,
+    part_codes,
     ppm,
     projected_neighbours,
     quality_model,
@@ -25,7 +26,7 @@ from tessera.llm import (
     url_filter,
 )
 from tessera.llm.sampling import bounded_sample, fold
-from tessera.sources.storage import fresh_folder
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import table_path
 
 
@@ -187,3 +188,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the url of every page is allowed: by rule, or by a model of the urls that rules decide."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a short code, with its error and that of all embeddings of its label."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", "embedding", "label")
+    codebooks = part_codes.fit_codebooks(vectors)
+    # Stored once, as the errors are read again for the sums.
+    coded = materialize(part_codes.encode_vectors(vectors, codebooks), "vector-codes")
+    summed = part_codes.with_group_error(coded, "label", "label_error")
+    digest = F.lit(part_codes.fingerprint(codebooks)).alias("codebooks_sha256")
+    return summed.select("vec_id", "code", "error", "label_error", digest)
