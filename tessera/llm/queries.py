@@ -22,6 +22,7 @@ from tessera.llm import (
     ppm,
     projected_neighbours,
     quality_model,
+    ranked_search,
     toxicity,
     url_filter,
 )
@@ -199,3 +200,9 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     summed = part_codes.with_group_error(coded, "label", "label_error")
     digest = F.lit(part_codes.fingerprint(codebooks)).alias("codebooks_sha256")
     return summed.select("vec_id", "code", "error", "label_error", digest)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return ranked_search.search_documents(documents(spark, tables_dir), items, k=50)
