@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import holders as holder_ops
 from tessera.operators import ledger as ledger_ops
-from tessera.operators import ledger_files, statements
+from tessera.operators import identities, ledger_files, statements, totals
 from tessera.operators.joins import Lookup, enrich
 from tessera.operators.timeseries import temporal_analysis, window_stats, rolling_stats
 from tessera.sources.tables import read_table
@@ -64,6 +64,16 @@ def holder_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holder_ops.holder_dedup(_holders(spark, tables_dir))
 
 
+def holder_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each account code, spelling errors included."""
+    return identities.holder_identities(_holders(spark, tables_dir))
+
+
+def ledger_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals with all subtotals by currency, transaction type and month."""
+    return totals.ledger_totals(_ledger(spark, tables_dir))
+
+
 def unmatched_ledger_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger codes that no holder has, with their entry counts."""
     return ledger_ops.unmatched_codes(_ledger(spark, tables_dir), _holders(spark, tables_dir))
@@ -334,3 +344,13 @@ SELECT customer_code, month, CAST(closing - credits - debits AS DOUBLE) AS openi
        CAST(closing AS DOUBLE) AS closing_balance, entries, unconverted
 FROM b
 """
+
+LEDGER_TOTALS_SQL = """
+WITH e AS (SELECT upper(trim(currency)) AS currency, txn_type, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+                  CASE WHEN isfinite(amount) THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 15)) END AS amount
+           FROM ledger_entries)
+SELECT concat_ws(',', CASE WHEN grouping(currency) = 0 THEN 'currency' END, CASE WHEN grouping(txn_type) = 0 THEN 'txn_type' END,
+                 CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+       currency, txn_type, month, count(*) AS entries, CAST(round(sum(amount), 2) AS DOUBLE) AS total
+FROM e GROUP BY CUBE (currency, txn_type, month)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.money import nan_to_null
+from tessera.operators import asof, levels
 from tessera.operators.joins import Lookup, enrich, small_lookup_join
 from tessera.operators.timeseries import (
     analyze_stats,
@@ -69,6 +70,16 @@ def sensor_resent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_second.where(F.col("readings") > 1)
 
 
+def site_readings_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the latest one that another sensor at its site had taken by then."""
+    return asof.latest_from_others(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensors"))
+
+
+def sensor_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sensor's level changed for good, and its levels."""
+    return levels.level_shifts(_readings(spark, tables_dir))
+
+
 def enrich_sensor_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with its registry entry, then its plant (by the site code the registry
     brought in). The registry grows with the fleet and is joined with the balanced join; the
@@ -208,3 +219,14 @@ FROM readings WHERE us % 3600000000 = 0
 UNION ALL
 SELECT sensor_id, make_timestamp(h), v + (next_v - v) * (h - us) / (next_us - us), (next_us - us) / 1e6 FROM inside
 """
+
+SITE_READINGS_ASOF_SQL = """
+WITH t AS (SELECT r.*, site_code, row_number() OVER () AS id FROM sensor_readings r LEFT JOIN sensors USING (sensor_id)),
+g AS (SELECT site_code, sensor_id AS other_sensor_id, ts AS other_ts, max(value) AS other_value
+      FROM t WHERE isfinite(value) AND site_code IS NOT NULL GROUP BY ALL),
+p AS (SELECT DISTINCT a.id, a.sensor_id, a.ts, b.other_sensor_id FROM t a
+      JOIN (SELECT DISTINCT site_code, other_sensor_id FROM g) b ON a.site_code = b.site_code AND a.sensor_id <> b.other_sensor_id),
+m AS (SELECT p.id, g.other_sensor_id, g.other_ts, g.other_value FROM p ASOF JOIN g ON p.other_sensor_id = g.other_sensor_id AND p.ts >= g.other_ts)
+SELECT t.sensor_id, t.ts, t.value, other_sensor_id, other_ts, other_value
+FROM t LEFT JOIN (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY id ORDER BY other_ts DESC, other_sensor_id) = 1) USING (id)
+"""

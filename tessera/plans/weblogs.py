@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tessera.functions.accesslog import LOG_LINE_PATTERN, is_error_status, response_bytes
 from tessera.functions.utc import utc_day_text, utc_hour, utc_minute_start
 from tessera.operators import accesslog as log_ops
+from tessera.operators import daily_sketches, pageflow, runs
 from tessera.operators.sessions import sessions
 from tessera.operators.timeseries import temporal_analysis
 from tessera.operators.topk import approx_top_k, top_k, top_k_per_group
-from tessera.sources.storage import materialize
+from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.tables import read_table
 
 TOP_N = 10
@@ -125,6 +126,32 @@ def weblog_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(materialize(_clean(spark, tables_dir), "clean-log"))
 
 
+def requests_in_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failed or not, that fell into a burst of errors of the page they asked for."""
+    return runs.requests_in_incidents(materialize(_clean(spark, tables_dir), "clean-log"))
+
+
+def page_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages by the traffic that flows through them when visitors follow real steps at random."""
+    return pageflow.page_flow_rank(materialize(_clean(spark, tables_dir), "clean-log"))
+
+
+def _daily_summaries(spark: SparkSession, tables_dir: str, path: str | None) -> DataFrame:
+    path = path or fresh_folder(spark, "log-days")
+    daily_sketches.add_days(_clean(spark, tables_dir), path)
+    return daily_sketches.read_days(spark, path)
+
+
+def response_size_quantiles(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Median and tail response sizes of every seven days, from daily summaries stored under ``path``."""
+    return daily_sketches.weekly_size_quantiles(_daily_summaries(spark, tables_dir, path))
+
+
+def visitors_by_period(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct client addresses per day, week and month, from daily summaries stored under ``path``."""
+    return daily_sketches.visitors_by_period(_daily_summaries(spark, tables_dir, path))
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------------------
 
 _TIME_SHAPE = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
@@ -245,3 +272,13 @@ SELECT ip, a AS session_start, b AS session_end, count(*) AS requests, count(DIS
        min(url) FILTER (timestamp = a) AS entry_url, min(url) FILTER (timestamp = b) AS exit_url
 FROM e GROUP BY ip, visit, a, b
 """
+
+REQUESTS_IN_INCIDENTS_SQL = f"""
+WITH c AS ({WEBLOG_CLEAN_SQL}),
+e AS (SELECT url, timestamp, lag(timestamp) OVER w AS before FROM c WHERE {_ERROR} WINDOW w AS (PARTITION BY url ORDER BY timestamp)),
+b AS (SELECT url, timestamp, sum(CASE WHEN timestamp <= before + INTERVAL 10 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY url ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS burst FROM e),
+i AS (SELECT url, min(timestamp) AS incident_start, max(timestamp) AS incident_end FROM b GROUP BY url, burst HAVING count(*) > 1)
+SELECT ip, timestamp_str, method, c.url, status_code, response_size, timestamp, incident_start, incident_end
+FROM c JOIN i ON c.url = i.url AND timestamp BETWEEN incident_start AND incident_end
+"""
