@@ -11,8 +11,8 @@ import pytest
 from tessera.plans import incremental
 from tessera.plans.incremental import LedgerSummaryStore, merge_log_batch
 from tessera.sources.archive import read_archive
-from tessera.sources.tables import LEDGER_SCHEMA
-from tessera.streaming import common
+from tessera.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA
+from tessera.streaming import common, messages
 from tessera.streaming import ledger as ledger_stream
 from tessera.streaming import weblogs as log_stream
 
@@ -141,3 +141,34 @@ def test_compacted_batches_are_not_read_again(spark, scratch_dir, monkeypatch):
     common.write_batch(spark.createDataFrame([("never read", 9)], schema), root, 0)
     found = common.current_rows(spark, root, schema, ["name"])
     assert sorted(map(tuple, found.collect())) == [("a", 5), ("b", 1), ("c", 1)]
+
+
+def run_message_streams(spark, scratch_dir, batches):
+    """Feed batches of messages one by one, with a stop after each, and return both results."""
+    source = os.path.join(scratch_dir, "messages")
+    for rows in batches:
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(1).write.mode("append").parquet(source)
+        for name, begin in (("silence", messages.start_silence_stream), ("corrections", messages.start_correction_stream)):
+            begin(spark, source, f"{scratch_dir}/{name}-state", f"{scratch_dir}/{name}").awaitTermination()
+    found = messages.silence_result(spark, f"{scratch_dir}/silence"), messages.correction_result(spark, f"{scratch_dir}/corrections")
+    return [sorted(tuple(r) for r in x.collect()) for x in found]
+
+
+def test_silent_sensors_and_resent_messages(spark, scratch_dir):
+    start, hour = dt.datetime(2024, 3, 1), dt.timedelta(hours=1)
+
+    def sent(sensor, number, hours, value=1.0):
+        return (sensor, number, start, value, start + hours * hour)
+
+    batches = [
+        [sent("a", 1, 0), sent("b", 1, 0), sent("a", 2, 6), sent("a", 1, 6, 2.0)],  # a answers at the last moment
+        [sent("a", 3, 12.1), sent("b", 1, 12.2, 3.0)],  # both were silent, b since the start
+        [sent("c", 1, 20), sent("a", 1, 24, 4.0), sent("b", 1, 36.3, 5.0), sent("c", 1, 44, 6.0), sent("c", 1, 44, 7.0)],
+    ]
+    silent, resent = run_message_streams(spark, scratch_dir, batches)
+    expected = [("a", 6), ("a", 12.1), ("a", 24), ("b", 0), ("b", 12.2), ("b", 36.3), ("c", 20)]  # c may still answer
+    assert silent == [(s, start + h * hour, start + (h + 6) * hour) for s, h in expected]
+    assert [(s, number, (a - start) / hour, (b - start) / hour, x, y) for s, number, a, b, x, y in resent] == [
+        ("a", 1, 0, 6, 1.0, 2.0), ("a", 1, 0, 24, 1.0, 4.0), ("a", 1, 6, 24, 2.0, 4.0),
+        ("b", 1, 0, 12.2, 1.0, 3.0), ("c", 1, 20, 44, 1.0, 6.0), ("c", 1, 20, 44, 1.0, 7.0),
+    ]
