@@ -30,12 +30,6 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return fields.select(*LOG_FIELDS, log_time("timestamp_str").alias("timestamp"))
 
 
-def valid(parsed: DataFrame) -> DataFrame:
-    """Rows with a readable time and non-empty method, url and status code."""
-    shortest = F.least(*(F.length(F.coalesce(name, F.lit(""))) for name in ("status_code", "url", "method")))
-    return parsed.dropna(subset=["timestamp"]).where(shortest > 0)
-
-
 def clean(parsed: DataFrame) -> DataFrame:
     """Valid, distinct rows of ``parse_lines`` output, with ``query_params``.
 

@@ -20,7 +20,7 @@ from tessera.plans.sensors import sensor_hourly_outliers
 from tessera.sources import files
 from tessera.sources.archive import read_archive, write_archive
 from tessera.sources.storage import fresh_folder, materialize
-from tessera.sources.synthetic import synthetic_ledger, synthetic_ledger_from_codes
+from tessera.sources.synthetic import synthetic_ledger_from_codes, synthetic_ledger_like
 from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, table_path
 
 
@@ -152,16 +152,14 @@ def synthetic_ledger_from_holders(
 
 
 def synthetic_ledger_job(
-    spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Generate a reproducible random ledger with its own pool of 500 account codes, write it
-    as one CSV file with a header and as Parquet (replacing earlier output), and return the
-    Parquet rows. Without ``n`` it is as large as the ``ledger_entries`` export."""
-    if n is None:
-        n = read_table(spark, tables_dir, "ledger_entries").count()
+    """Invent a ledger that is as busy on each day, in each currency and type as ``ledger_entries``, but
+    names no customer or account of it, for load tests. Writes it as CSV with a header (one file
+    if asked) and as Parquet, replacing earlier output, and returns the Parquet rows."""
     out = _outputs(spark, out_dir, "synthetic-ledger-job")
-    rows = synthetic_ledger(spark, n, seed)
-    files.write_csv(rows, f"{out}/csv", single_file=True)
+    rows = synthetic_ledger_like(read_table(spark, tables_dir, "ledger_entries"), seed)
+    files.write_csv(rows, f"{out}/csv", single_file=single_file)
     files.write_parquet(rows, f"{out}/parquet")
     return files.read_parquet(spark, f"{out}/parquet", schema=LEDGER_SCHEMA)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.sources.storage import materialize
+from tessera.sources.tables import LEDGER_COLUMNS
 
 # Currencies and transaction types of the bank's ledger export, in the export's order.
 CURRENCIES = ("EUR", "USD", "GBP", "JPY", "MXN")
@@ -56,12 +57,25 @@ def _amount(seed: int, txn_type: Column) -> Column:
     return F.when(negate, -magnitude).otherwise(magnitude)
 
 
+def _customer_id(seed: int) -> Column:
+    return F.lpad((draw(seed, "customer_id", ID_POOL) + 1).cast("string"), 4, "0")
+
+
+def _pool_code(seed: int, code_pool: int) -> Column:
+    """An account code (8 digits and a capital letter) from a pool of random ones."""
+    slot = draw(seed, "code_slot", code_pool)
+    # A pool code is a function of (seed, slot) only, so codes repeat across rows.
+    digits = F.pmod(F.xxhash64(slot, F.lit(int(seed)), F.lit("code_digits")), F.lit(90_000_000)) + 10_000_000
+    letter = F.pmod(F.xxhash64(slot, F.lit(int(seed)), F.lit("code_letter")), F.lit(26)) + 65
+    return F.concat(digits.cast("string"), F.char(letter))
+
+
 def _base(spark: SparkSession, n: int, seed: int, partitions: int | None = None) -> DataFrame:
     if n < 0:
         raise ValueError("n must not be negative")
     return spark.range(0, n, 1, partitions).select(
         "id",
-        F.lpad((draw(seed, "customer_id", ID_POOL) + 1).cast("string"), 4, "0").alias("customer_id"),
+        _customer_id(seed).alias("customer_id"),
         random_date(seed).alias("txn_date"),
         _pick(CURRENCIES, draw(seed, "currency", len(CURRENCIES))).alias("currency"),
         _pick(TXN_TYPES, draw(seed, "txn_type", len(TXN_TYPES))).alias("txn_type"),
@@ -71,18 +85,22 @@ def _base(spark: SparkSession, n: int, seed: int, partitions: int | None = None)
 def synthetic_ledger(
     spark: SparkSession, n: int, seed: int, code_pool: int = CODE_POOL, partitions: int | None = None
 ) -> DataFrame:
-    """``n`` ledger rows with codes from a pool of ``code_pool`` random codes (8 digits and a
-    capital letter), drawn independently of the id. ``partitions`` only sets parallelism;
-    the rows do not depend on it."""
-    base = _base(spark, n, seed, partitions)
-    pool_index = draw(seed, "code_slot", code_pool)
-    # A pool code is a function of (seed, slot) only, so codes repeat across rows.
-    digits = F.pmod(F.xxhash64(pool_index, F.lit(int(seed)), F.lit("code_digits")), F.lit(90_000_000)) + 10_000_000
-    letter = F.pmod(F.xxhash64(pool_index, F.lit(int(seed)), F.lit("code_letter")), F.lit(26)) + 65
-    code = F.concat(digits.cast("string"), F.char(letter))
-    return base.select(
-        "customer_id", "txn_date", code.alias("customer_code"), _amount(seed, F.col("txn_type")).alias("amount"),
-        "currency", "txn_type",
+    """``n`` ledger rows with codes from a pool of ``code_pool`` random codes, drawn independently of
+    the id. ``partitions`` only sets parallelism; the rows do not depend on it."""
+    return _base(spark, n, seed, partitions).select(
+        "customer_id", "txn_date", _pool_code(seed, code_pool).alias("customer_code"),
+        _amount(seed, F.col("txn_type")).alias("amount"), "currency", "txn_type",
+    )
+
+
+def synthetic_ledger_like(ledger: DataFrame, seed: int, code_pool: int = CODE_POOL) -> DataFrame:
+    """One invented entry for each entry of ``ledger``: with its date, currency and type, so that busy
+    days and gaps stay as they are, but with another id, code and amount. Equal entries give equal
+    ones; the same seed gives the same rows."""
+    rows = ledger.select(F.xxhash64(*LEDGER_COLUMNS).alias("id"), "txn_date", "currency", "txn_type")
+    return rows.select(
+        _customer_id(seed).alias("customer_id"), "txn_date", _pool_code(seed, code_pool).alias("customer_code"),
+        _amount(seed, F.col("txn_type")).alias("amount"), "currency", "txn_type",
     )
 
 

@@ -151,8 +151,8 @@ def start_error_window_stream(
     """
     lines = read_stream(spark, source_dir, LINE_SCHEMA)
     errors = (
-        log_ops.valid(log_ops.parse_lines(lines))
-        .where(is_error_status())
+        log_ops.parse_lines(lines)
+        .where(F.col("timestamp").isNotNull() & is_error_status())
         .withWatermark("timestamp", lateness)
         .dropDuplicatesWithinWatermark(list(PARSED_COLUMNS))
     )

@@ -20,8 +20,9 @@ from tessera.sources.synthetic import (
     TXN_TYPES,
     synthetic_ledger,
     synthetic_ledger_from_codes,
+    synthetic_ledger_like,
 )
-from tessera.sources.tables import LEDGER_SCHEMA
+from tessera.sources.tables import LEDGER_SCHEMA, read_table
 
 
 def parcels(spark):
@@ -136,6 +137,16 @@ def test_synthetic_ledger_is_reproducible_and_in_domain(spark):
     assert synthetic_ledger(spark, 50, seed=8).collect() != synthetic_ledger(spark, 50, seed=7).collect()
 
 
+def test_a_ledger_like_the_given_one_is_as_busy_but_names_nobody(spark, tables_dir):
+    entries = read_table(spark, tables_dir, "ledger_entries")
+    invented = synthetic_ledger_like(entries.repartition(7), seed=3)
+    shape = ["txn_date", "currency", "txn_type"]
+    assert invented.select(shape).exceptAll(entries.select(shape)).count() == 0 and invented.count() == entries.count()
+    assert invented.exceptAll(synthetic_ledger_like(entries, seed=3)).count() == 0
+    assert invented.join(entries, ["customer_code"], "semi").count() == 0
+    assert invented.select("customer_code").distinct().count() <= 500 and invented.where("amount is null").count() == 0
+
+
 def test_synthetic_codes_come_from_holders(spark):
     codes = spark.createDataFrame([(f"{10000000 + i}{chr(65 + i % 26)}",) for i in range(37)] + [(None,)], "customer_code string")
     a = synthetic_ledger_from_codes(spark, 2000, 3, codes, partitions=1)
