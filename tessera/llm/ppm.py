@@ -8,9 +8,11 @@ excluded from the shorter context's counts.
 
 The model is the whole trie of all training text and grows with it. Each task receives the
 probabilities of the sequences that make up at least ``LEAST_SHARE`` of the text, at most
-``1 / LEAST_SHARE`` however large the corpus is. All other sequences of the texts meet the
-stored counts in a shuffle by the newest ``SHORT`` bytes of context: the counts of every longer
-context with that ending are in one place, and those of the shorter ones are few.
+``1 / LEAST_SHARE`` however large the corpus is. All other sequences of the texts are looked up
+once each: they meet the stored counts in a shuffle by the newest ``SHORT`` bytes of context, as
+the counts of every longer context with that ending are then in one place, and those of the
+shorter ones are few. Only distinct sequences take part, of which an ending has a bounded number
+however often it occurs. Their probabilities are then joined with the texts that hold them.
 """
 
 from __future__ import annotations
@@ -202,25 +204,22 @@ def _whole_trie(short: tuple[np.ndarray, np.ndarray], keys: np.ndarray, counts:
 def _looked_up(
     batches: Iterable[pa.RecordBatch], short: tuple[np.ndarray, np.ndarray], limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Sums of log10 probabilities for each row that asks for sequences.
+    """The log10 probability of each sequence asked for.
 
-    The columns are ending, row, key and n, sorted by ending and row. Trained sequences have row
-    -1, so they come before everything that is asked about contexts with their ending, and only
+    The columns are ending, asked (0 or 1), key and n, sorted by ending and asked. So trained
+    sequences come before everything that is asked about contexts with their ending, and only
     those of the last ending are still needed when the next ``limit`` rows are read.
     """
 
     def answers(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, list[pa.RecordBatch]]:
         table = pa.Table.from_batches(parts).combine_chunks()
-        ending, row, key, n = (x.to_numpy() for x in table.columns)
-        trained, key = row < 0, key.astype(np.uint64)
-        owner, at = np.unique(row[~trained], return_inverse=True)
-        chance = np.zeros(0)
-        if len(owner):
-            asked, place = np.unique(key[~trained], return_inverse=True)
-            chance = _whole_trie(short, key[trained], n[trained]).log_chances(asked)[place] / np.log(10)
-        columns = [pa.array(owner), pa.array(np.bincount(at, chance, len(owner)))]
+        ending, asked, key, n = (x.to_numpy() for x in table.columns)
+        trained, key = asked == 0, key.astype(np.uint64)
+        wanted, chance = key[~trained], np.zeros(0)
+        if len(wanted):
+            chance = _whole_trie(short, key[trained], n[trained]).log_chances(wanted) / np.log(10)
         rest = table.filter(pa.array(trained & (ending == ending[-1]))).combine_chunks().to_batches()
-        return pa.RecordBatch.from_arrays(columns, ["row", "chance"]), rest
+        return pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(chance)], ["key", "chance"]), rest
 
     parts, fresh = [], 0
     for batch in batches:
@@ -319,12 +318,13 @@ def score_texts(docs: DataFrame, trained: DataFrame, id_column: str = "doc_id",
     more = more.select("row", F.lit(1).alias("found"), gain, F.lit(0.0).alias("chance"))
 
     ending = F.shiftrightunsigned("key", 8).bitwiseAND((1 << 8 * SHORT) - 1).alias("ending")
-    trained_rows = sequences.select(ending, F.lit(-1).cast("long").alias("row"), "key", "n")
-    asked_rows = scored.select("row", F.explode("asked").alias("key"))
-    asked_rows = asked_rows.select(ending, "row", "key", F.lit(0).cast("long").alias("n"))
-    together = trained_rows.unionByName(asked_rows).repartition("ending").sortWithinPartitions("ending", "row")
+    asked = scored.select("row", F.explode("asked").alias("key"))
+    trained_rows = sequences.select(ending, F.lit(0).alias("asked"), "key", "n")
+    asked_rows = asked.select("key").distinct().select(ending, F.lit(1).alias("asked"), "key", F.lit(0).cast("long").alias("n"))
+    together = trained_rows.unionByName(asked_rows).repartition("ending").sortWithinPartitions("ending", "asked")
     limit = LOOKED_UP_ROWS
-    looked_up = together.mapInArrow(lambda batches: _looked_up(batches, short.value, limit), "row long, chance double")
+    chances = together.mapInArrow(lambda batches: _looked_up(batches, short.value, limit), "key long, chance double")
+    looked_up = asked.join(chances, "key")
     more = more.unionByName(looked_up.select("row", F.lit(0).alias("found"), F.lit(0.0).alias("gain"), "chance"))
     more = more.groupBy("row").agg(*(F.sum(x).alias(x) for x in ("found", "gain", "chance")))
     return scored.join(more, "row", "left").select(
