@@ -27,7 +27,7 @@ OPEN_WINDOWS = 64
 LEAST_CUT = 8
 MERGED_TASKS = 64
 FLUSH_ROWS = 1024
-KEPT_PIECES = 250_000
+KEPT_BYTES = 64 << 20
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -148,7 +148,7 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        encoder = piece_encoder(tokenizer_path, spaced, KEPT_PIECES)
+        encoder = piece_encoder(tokenizer_path, spaced, KEPT_BYTES)
         windows, rows = OpenWindows(size), _Rows(task << 32)
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

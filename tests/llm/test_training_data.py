@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm import (
@@ -60,11 +61,13 @@ def tokenizer(name):
 
 @pytest.mark.parametrize("name,spaced", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_pieces_encode_like_the_whole_text(name, spaced):
-    encoder, rng = PieceEncoder(tokenizer(name), spaced, kept_pieces=50), random.Random(1)
-    parts = ["a", "Word", " ", "  ", "\n", "\t", "'s", ",", ".", "é", "É", "1", "½", "!", "́", "İ", "\x85", "\x01", "　", "ß"]
-    for _ in range(3000):
+    encoder, rng = PieceEncoder(tokenizer(name), spaced, kept_bytes=10_000), random.Random(1)
+    plain = Tokenizer.from_file(tokenizer(name))
+    parts = ["a", "Word", " ", "  ", "\n", "\t", "'s", ",", ".", "é", "É", "1", "½", "!", "́", "İ", "\x85", "\x01", "　", "ß", "٣", "$$", "#", "&", "x" * 200]
+    assert encoder.encode("Hello <|endoftext|> world") == np.array(plain.encode("Hello <|endoftext|> world", add_special_tokens=False).ids, "<u4").tobytes()
+    for _ in range(20_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 20)))
-        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        whole = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole, ascii(text)
 
 
