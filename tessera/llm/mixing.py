@@ -9,28 +9,38 @@ of its documents and on a prefix of one more, each epoch in a seeded order of it
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 1000
+#: What nodes without a weight of their own get together, next to siblings that have one.
+OTHERS_SHARE = 0.05
+
+
+def child_weights(children: Iterable[tuple], weights: Mapping[tuple, float]) -> dict[tuple, float]:
+    """The weights of one node's children: those named in ``weights``, and for all others together
+    ``OTHERS_SHARE`` of the named ones' sum. Where none is named, all weigh the same."""
+    children = list(children)
+    named = {x: weights[x] for x in children if x in weights}
+    others = len(children) - len(named)
+    each = OTHERS_SHARE * sum(named.values()) / others if named and others else 1.0
+    return {x: named.get(x, each) for x in children}
 
 
 def share_budget(budget: float, weights: Mapping, room: Mapping) -> dict:
     """Split ``budget`` by weight, giving no child more than its room; shortages go to the others."""
     given = dict.fromkeys(room, 0.0)
-    open_children = [x for x in room if weights.get(x, 1.0) > 0 and room[x] > 0]
+    open_children = [x for x in room if weights[x] > 0 and room[x] > 0]
     while open_children and budget > 1e-9:
-        total = sum(weights.get(x, 1.0) for x in open_children)
-        full = [x for x in open_children if budget * weights.get(x, 1.0) / total >= room[x] - given[x]]
+        total = sum(weights[x] for x in open_children)
+        full = [x for x in open_children if budget * weights[x] / total >= room[x]]
         if not full:
-            for x in open_children:
-                given[x] += budget * weights.get(x, 1.0) / total
-            break
+            return given | {x: budget * weights[x] / total for x in open_children}
         for x in full:
-            budget -= room[x] - given[x]
             given[x] = room[x]
+            budget -= room[x]
         open_children = [x for x in open_children if x not in full]
     return given
 
@@ -38,26 +48,34 @@ def share_budget(budget: float, weights: Mapping, room: Mapping) -> dict:
 def leaf_budgets(
     tokens: Mapping[tuple, int], weights: Mapping[tuple, float], budget: float, max_epochs: int
 ) -> dict[tuple, float]:
-    """The tokens each leaf may spend. ``weights`` names nodes by their path; others weigh 1.
+    """The tokens each leaf may spend. ``weights`` names nodes by their path (see ``child_weights``).
 
     >>> leaf_budgets({("a", "x"): 10, ("a", "y"): 90, ("b", "z"): 90}, {}, 100, 1)
     {('a', 'x'): 10, ('a', 'y'): 40.0, ('b', 'z'): 50.0}
     """
-    depth = len(next(iter(tokens), ()))
+    room, levels = {leaf: count * max_epochs for leaf, count in tokens.items()}, []
+    while () not in room and room:
+        siblings: dict[tuple, dict[tuple, float]] = {}
+        for node, own in room.items():
+            siblings.setdefault(node[:-1], {})[node] = own
+        levels.append({node: (child_weights(own, weights), own) for node, own in siblings.items()})
+        # Children without weight are no room: their parent could not spend anything there.
+        room = {node: sum(own[x] for x in own if shares[x] > 0) for node, (shares, own) in levels[-1].items()}
     given = {(): budget}
-    for level in range(1, depth + 1):
-        room: dict[tuple, dict] = {}
-        for leaf, count in tokens.items():
-            own = room.setdefault(leaf[: level - 1], {})
-            own[leaf[:level]] = own.get(leaf[:level], 0) + count * max_epochs
-        given = {x: y for node, own in room.items() for x, y in share_budget(given[node], weights, own).items()}
+    for level in reversed(levels):
+        given = {x: y for node, (shares, own) in level.items() for x, y in share_budget(given[node], shares, own).items()}
     return given
 
 
 def word_count(text: Column) -> Column:
     """Words between ASCII white space; 0 for NULL and for texts without words."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def _hashable(docs: DataFrame, column: str) -> Column:
+    """The column as it is, or as JSON where it holds maps, which have no hash."""
+    value = F.col(f"`{column}`")
+    return F.to_json(F.struct(value)) if "map<" in docs.schema[column].dataType.simpleString() else value
 
 
 def mix_sources(
@@ -86,7 +104,7 @@ def mix_sources(
         F.struct(*(F.col(f"`{x}`") for x in docs.columns)).alias("row"),
         *(level.cast("string").alias(name) for name, level in zip(names, levels.values(), strict=True)),
         word_count(F.col(text_column)).alias("tokens"),
-        F.xxhash64(*(F.col(f"`{x}`") for x in docs.columns)).alias("row_key"),
+        F.xxhash64(*(_hashable(docs, x) for x in docs.columns)).alias("row_key"),
     )
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("size")).collect()
     tokens = {tuple(x[name] for name in names): x["tokens"] for x in leaves}

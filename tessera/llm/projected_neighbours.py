@@ -23,6 +23,8 @@ PROJECTIONS = 8
 CERTAINTY_QUANTILE = 15.507
 LEAF = 128
 BLOCK_ROWS = 16_384
+#: Cosines that agree in so many decimals are equal: scaled copies of a vector differ by rounding.
+SAME_DIGITS = 13
 
 
 def usable(vector: Column) -> Column:
@@ -60,7 +62,8 @@ def _directions(size: int) -> np.ndarray:
 def search_block(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For unit vectors, the rows found nearest to each query and their cosines, best first.
 
-    Missing places hold -1 where there are fewer than ``k`` rows.
+    Of rows equally near, the first ones count. Missing places hold -1 where there are fewer than
+    ``k`` rows.
     """
     axes = _directions(rows.shape[1])
     points, asked = rows @ axes, queries @ axes
@@ -88,18 +91,22 @@ def search_block(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndar
             own, members = active[group], parts[leaf[group[0]]]
             found = np.concatenate((cosines[own], queries[own] @ rows[members].T), axis=1)
             names = np.concatenate((best[own], np.broadcast_to(members, (len(own), len(members)))), axis=1)
-            top = np.argsort(-found, axis=1, kind="stable")[:, :k]
+            top = np.lexsort((names, -np.round(found, SAME_DIGITS)), axis=1)[:, :k]
             cosines[own] = np.take_along_axis(found, top, axis=1)
             best[own] = np.take_along_axis(names, top, axis=1)
     return best, cosines
 
 
 def _blocks(rows: DataFrame, ids: str, purpose: str) -> DataFrame:
-    """Rows packed into blocks of about ``BLOCK_ROWS``: (ids, vectors as doubles)."""
+    """Rows packed into blocks of about ``BLOCK_ROWS``: (ids, vectors as doubles), smallest ids first."""
     kind = rows.schema[ids].dataType.simpleString()
     parts = max(1, -(-rows.count() // BLOCK_ROWS))
 
     def pack(table: pa.Table) -> pa.Table:
+        first = table.column(ids).combine_chunks()
+        if pa.types.is_list(first.type):
+            first = first.values.take(first.offsets[:-1])
+        table = table.take(pa.array(np.argsort(first.to_numpy(), kind="stable")))
         vectors = table.column("vector").combine_chunks()
         raw = np.asarray(vectors.flatten(), np.float64).tobytes()
         held = pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), table.column(ids).combine_chunks())
@@ -153,5 +160,5 @@ def nearest_neighbours(
     # Blocks of queries meet blocks of rows; neither side is ever held whole by a task.
     found = table.crossJoin(asked).mapInArrow(search, "query_id long, ids array<long>, score double")
     found = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", SAME_DIGITS)), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -144,7 +144,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)}
 
 
-def test_neighbours_match_brute_force(spark):
+def test_scaled_copies_tie(spark):
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal(16)
+    vectors = [(i, (base * (1 + i / 7)).tolist()) for i in range(40)] + [(100 + i, rng.standard_normal(16).tolist()) for i in range(400)]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = projected_neighbours.nearest_neighbours(frame, frame.where("vec_id in (0, 3)"), k=5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5, 0, 1, 2, 4, 5]
+
+
+@pytest.mark.parametrize("block", [projected_neighbours.BLOCK_ROWS, 300])
+def test_neighbours_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(projected_neighbours, "BLOCK_ROWS", block)  # with 300, rows and queries come in several blocks
     rng = np.random.default_rng(4)
     vectors = [(i, rng.standard_normal(16).tolist()) for i in range(1500)]
     vectors += [(2000 + i, vectors[3][1]) for i in range(30)]  # copies tie, the smallest ids win
@@ -172,6 +183,55 @@ def test_shortages_go_to_siblings_before_ancestors():
     assert given == {("web", "en"): 10, ("web", "de"): pytest.approx(90), ("books", "en"): pytest.approx(100)}
 
 
+def test_children_without_weight_or_name():
+    # What a child of weight 0 holds is no room for its parent.
+    tokens = {("a", "x"): 20, ("a", "y"): 500, ("b", "z"): 500}
+    given = mixing.leaf_budgets(tokens, {("a", "y"): 0, ("a", "x"): 1}, 100, max_epochs=1)
+    assert given == {("a", "x"): 20, ("a", "y"): 0, ("b", "z"): pytest.approx(80)}
+    # Unnamed languages share a small part, however many there are.
+    tokens = {(x,): 10_000 for x in ("en", "de", "??", None)}
+    given = mixing.leaf_budgets(tokens, {("en",): 0.6, ("de",): 0.4}, 1050, max_epochs=1)
+    assert given == {("en",): pytest.approx(600), ("de",): pytest.approx(400), ("??",): pytest.approx(25), (None,): pytest.approx(25)}
+
+
+def test_budgets_equal_handing_out_small_sums():
+    """Hand out the budget bit by bit, each time down the path that is furthest behind its weight."""
+    rng = random.Random(4)
+    for _ in range(20):
+        tokens = {(a, b, c): rng.choice([0, 5, 40, 200]) for a in "ab" for b in "xy" for c in "12"}
+        weights = {x[:n]: rng.choice([0, 1, 2, 3]) for x in tokens for n in (1, 2, 3)}
+        budget = rng.choice([50, 300, 5000])
+        spent: Counter = Counter()
+
+        def open_(node):
+            if len(node) == 3:
+                return spent[node] < tokens[node] * 2 - 1e-6
+            return any(weights[x] and open_(x) for x in {x[: len(node) + 1] for x in tokens if x[: len(node)] == node})
+
+        step = budget / 2000
+        for _ in range(2000):
+            node = ()
+            while len(node) < 3:
+                children = sorted({x[: len(node) + 1] for x in tokens if x[: len(node)] == node})
+                children = [x for x in children if weights[x] and open_(x)]
+                if not children:
+                    break
+                node = min(children, key=lambda x: spent[x] / weights[x])
+            if len(node) < 3:
+                break
+            for n in (1, 2, 3):
+                spent[node[:n]] += step
+        given = mixing.leaf_budgets(tokens, weights, budget, max_epochs=2)
+        assert sum(given.values()) == pytest.approx(sum(spent[x] for x in tokens), abs=9 * step)
+        assert all(given[x] == pytest.approx(spent[x], abs=12 * step) for x in tokens), (tokens, weights, budget)
+
+
+def test_words_are_counted_in_one_pass(spark):
+    texts = [None, "", " \n", "a", " a\tb\x0b\x85c ", "x" + " " * 2_000_000 + "y"]
+    frame = spark.createDataFrame([(x,) for x in texts], "text string").select(mixing.word_count(F.col("text")))
+    assert [r[0] for r in frame.collect()] == [0, 0, 0, 1, 3, 2]
+
+
 def test_mixture_meets_its_weights(spark):
     rows = [(i, "five words in every text", None, "big" if i % 10 else "small", *"xyzw") for i in range(6000)]
     docs = spark.createDataFrame(rows, SCHEMA)
