@@ -323,6 +323,6 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     first = found.where(F.col("group_key").isNotNull()).groupBy("group_key").agg(best).select("best.row_key")
     stay = first.unionByName(found.where(F.col("group_key").isNull()).select("row_key"))
     key = F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    rows = docs.select(key.alias("row_key"), F.struct(*docs.columns).alias("row"))
+    rows = docs.select(key.alias("row_key"), F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("row"))
     rows = rows.join(stay, "row_key", "left_semi").dropDuplicates(["row_key"])
     return rows.select("row.*")
