@@ -32,7 +32,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents to the target weights; those of short sources may come twice."""
-    return queries.mixed(docs).select(*docs.columns)
+    return queries.mixed(docs).select(*[f"`{x}`" for x in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
