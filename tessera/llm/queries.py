@@ -74,16 +74,14 @@ def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, tables_dir: str) -> quality_model.QualityModel:
-    """The quality model learned from good labelled documents and unlabelled ones.
+    """The quality model learned from good labelled documents and all documents outside fold 0.
 
-    At most twice ``quality_model.SAMPLE_ROWS`` documents of each kind are used.
+    At most twice ``quality_model.SAMPLE_ROWS`` labelled documents are used.
     """
     docs = documents(spark, tables_dir).select("doc_id", "text")
     good = _labelled(spark, tables_dir, "quality").where("quality = 1").select("doc_id")
     good = F.broadcast(bounded_sample(good, "doc_id", quality_model.SAMPLE_ROWS))
-    mixed = docs.where(fold("doc_id", LABEL_FOLDS) != 0)
-    mixed = bounded_sample(mixed, "doc_id", quality_model.SAMPLE_ROWS)
-    return quality_model.fit_quality_model(docs.join(good, "doc_id"), mixed)
+    return quality_model.fit_quality_model(docs.join(good, "doc_id"), docs.where(fold("doc_id", LABEL_FOLDS) != 0))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

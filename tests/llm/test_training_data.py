@@ -274,7 +274,7 @@ def labelled_texts():
 
 def test_quality_is_learned_without_bad_examples(spark):
     good, junk = labelled_texts()
-    frame = lambda texts: spark.createDataFrame([(x,) for x in texts], "text string")
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = quality_model.fit_quality_model(frame(good[:250]), frame(good[250:500] + junk[::2]))
     assert 0.7 < model.prior < 0.95
     assert (model.score(pa.array(good[500:])) >= 0.3).mean() > 0.95 and (model.score(pa.array(junk[1::2])) < 0.3).mean() > 0.8
