@@ -23,6 +23,7 @@ SAMPLE_ROWS = 12_000
 BEGINNINGS = (4, 5, 6)
 FEATURES = 1 << 20
 LEAST_DOCUMENTS = 6
+LEAST_SHARE = 0.02
 LEAST_RATIO = 25.0
 AROUND = 8
 CLEAN_WINDOWS = 1
@@ -178,7 +179,9 @@ def _telling(docs: DataFrame) -> np.ndarray:
     counts = map_text(docs, "text", count, "feature long, bad long, clean long")
     counts = counts.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("clean").alias("clean"))
     ratio = (F.col("bad") / n_bad) / ((F.col("clean") + 0.5) / n_clean)
-    found = counts.where((F.col("bad") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO))
+    # In a small sample a few documents are many; a single one never tells.
+    least = max(2, min(LEAST_DOCUMENTS, round(LEAST_SHARE * n_bad)))
+    found = counts.where((F.col("bad") >= least) & (ratio >= LEAST_RATIO))
     return found.select("feature").toArrow().column(0).to_numpy()
 
 

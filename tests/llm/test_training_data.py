@@ -295,6 +295,17 @@ def test_toxic_spans(spark):
     assert found[1].score > 0.5 > max(found[2].score, found[3].score) and not found[2].spans
 
 
+def test_toxic_words_of_few_documents_are_learned(spark):
+    # Invented texts; "grolbash" stands for an insult.
+    rng = random.Random(12)
+    rows = [(sentence(rng, 30), 0) for _ in range(200)]
+    rows += [(f"{sentence(rng)} You grolbash, go {sentence(rng)}", 1) for _ in range(4)]
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic long"))
+    asked = [(0, f"{sentence(rng)} What a grolbash! {sentence(rng)}"), (1, sentence(rng, 40))]
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, asked), model).collect()}
+    assert found[0] > found[1] and found[1] < 0.5
+
+
 def test_toxic_words_of_every_partition_are_learned(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "MOST_WINDOWS", 150)
     rng = random.Random(10)
