@@ -13,7 +13,9 @@ from tessera.functions.utc import utc_hour
 from tessera.operators import accesslog as log_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.operators.ledger_files import parse_entry_lines
+from tessera.operators.profile import profile_columns
 from tessera.operators.sensor_feed import reconcile
+from tessera.operators.tokens import with_tokens
 from tessera.operators.topk import counts, top_k
 from tessera.plans.ledger import REPORT_AS_OF
 from tessera.plans.sensors import sensor_hourly_outliers
@@ -21,7 +23,7 @@ from tessera.sources import files
 from tessera.sources.archive import read_archive, write_archive
 from tessera.sources.storage import fresh_folder, materialize
 from tessera.sources.synthetic import synthetic_ledger_from_codes, synthetic_ledger_like
-from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, read_table, table_path
+from tessera.sources.tables import HOLDER_SCHEMA, LEDGER_SCHEMA, READING_SCHEMA, SCHEMAS, read_table, table_path
 
 
 def _outputs(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -109,6 +111,33 @@ def sensor_feed_reconcile_job(spark: SparkSession, tables_dir: str, out_path: st
     return files.read_parquet(spark, path, schema=result.schema)
 
 
+def ledger_release(spark: SparkSession, tables_dir: str, key: bytes, out_dir: str | None = None) -> DataFrame:
+    """Release the ledger and the holder master to outside analysts, replacing earlier output.
+
+    ``<out_dir>/entries`` holds every ledger entry with tokens for its customer and account, and
+    ``<out_dir>/holders`` the account token and birth year of every holder row. Both join as the
+    tables do. Nothing in them names a person to anyone without ``key``. Returns the entries.
+    """
+    out = _outputs(spark, out_dir, "ledger-release")
+    names = {"customer_id": ("customer_token", "customer"), "customer_code": ("account_token", "account")}
+    entries = with_tokens(read_table(spark, tables_dir, "ledger_entries"), key, names)
+    entries = entries.select("customer_token", "account_token", "txn_date", "amount", "currency", "txn_type")
+    holders = read_table(spark, tables_dir, "account_holders")
+    holders = holders.select("customer_code", F.year("birth_date").alias("birth_year"))
+    files.write_parquet(entries, f"{out}/entries")
+    files.write_parquet(with_tokens(holders, key, names), f"{out}/holders")
+    return files.read_parquet(spark, f"{out}/entries", schema=entries.schema)
+
+
+def input_profile_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Profile every column of the raw tables before the jobs run: missing values, distinct values
+    and the weight of the most frequent one. Written as Parquet, replacing earlier output."""
+    path = _outputs(spark, out_path, "input-profile")
+    result = profile_columns({name: read_table(spark, tables_dir, name) for name in SCHEMAS})
+    files.write_parquet(result.coalesce(1), path)  # one row for each column
+    return files.read_parquet(spark, path, schema=result.schema)
+
+
 def weblog_archive(spark: SparkSession, lines: DataFrame, archive_root: str) -> DataFrame:
     """Parse, validate, de-duplicate and add query strings, then write the day-partitioned
     archive, replacing the whole target. Returns the archived rows, read back."""
@@ -173,3 +202,19 @@ SELECT sensor_id, seq, ts, value, transmissions, corrected,
        coalesce(seq - lag(seq) OVER (PARTITION BY sensor_id ORDER BY seq) - 1, 0) AS missing_before
 FROM r
 """
+
+INPUT_PROFILE_SQL = """
+WITH counts AS (
+  {counts}
+)
+SELECT table_name, column_name, sum(n)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (v IS NULL), 0)::BIGINT AS null_count, count(v) AS distinct_count,
+       coalesce(max(n) FILTER (v IS NOT NULL), 0)::BIGINT AS top_count
+FROM counts GROUP BY table_name, column_name
+""".format(
+    counts="\n  UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, column_name, v, count(*) AS n FROM (SELECT COLUMNS(*)::VARCHAR FROM {name}) "
+        "UNPIVOT INCLUDE NULLS (v FOR column_name IN (*)) GROUP BY ALL"
+        for name in SCHEMAS
+    )
+)

@@ -10,6 +10,7 @@ import pandas as pd
 
 TABLES = (
     "ledger_entries",
+    "ledger_export",
     "account_holders",
     "access_log",
     "sensor_readings",
