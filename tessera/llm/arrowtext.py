@@ -72,6 +72,15 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys
 
 
+def owned_keys(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of a document's number and a hash.
+
+    The hash is multiplied first: hashes of single characters are scrambled small numbers, as those
+    of the documents are, and a plain exclusive-or of both is equal for different pairs.
+    """
+    return hashes * _MULTIPLIER + mix(owner.astype(np.uint64) + np.uint64(1))
+
+
 def _powers(count: int) -> np.ndarray:
     factors = np.full(max(count, 1), _MULTIPLIER)
     factors[0] = 1

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrowtext import Words, map_text, mix, span_hashes, sums, utf8, windows, words
+from tessera.llm.arrowtext import Words, map_text, owned_keys, span_hashes, sums, utf8, windows, words
 
 SYMBOLS = b"#*$%&|<>"
 STRAY = b"#*$%&<>"
@@ -69,7 +69,7 @@ def _stock_words(data: np.ndarray, found: Words, starts: np.ndarray, ends: np.nd
 
 def _seen_before(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each item equals an earlier one, or any other one, of the same owner."""
-    keys = hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
+    keys = owned_keys(owner, hashes)
     _, first, at, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     later = np.ones(len(keys), bool)
     later[first] = False

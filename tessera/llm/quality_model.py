@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrowtext import map_text, mix, utf8, windows, words
+from tessera.llm.arrowtext import map_text, mix, owned_keys, utf8, windows, words
 from tessera.llm.sampling import bounded_sample
 from tessera.sources.storage import materialize
 
@@ -50,7 +50,7 @@ for _place, _members in enumerate(_GROUPS):
 
 
 def _distinct(owner: np.ndarray, hashes: np.ndarray, documents: int) -> np.ndarray:
-    keys = hashes ^ mix(owner.astype(np.uint64) + np.uint64(1))
+    keys = owned_keys(owner, hashes)
     _, first = np.unique(keys, return_index=True)
     return np.bincount(owner[first], minlength=documents)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.arrowtext import HashIndex, Words, mix, slices, utf8, words
+from tessera.llm.arrowtext import HashIndex, Words, mix, owned_keys, slices, utf8, words
 
 WIDTH = 512
 #: Documents scored exactly for a query before its bounds are looked at again.
@@ -79,7 +79,7 @@ class Collection:
 def _repeats(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct terms: the document, the term's hash and how often it occurs."""
     owner, hashes = found.document, found.hashes()
-    _, first, count = np.unique(hashes ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    _, first, count = np.unique(owned_keys(owner, hashes), return_index=True, return_counts=True)
     return owner[first], hashes[first], count
 
 

@@ -219,6 +219,14 @@ def test_ranking_equals_scoring_all_documents(spark, monkeypatch, searched, quer
     assert Counter(tuple(r) for r in found.collect()) == ranked_plainly(docs, items, 7)
 
 
+def test_terms_of_one_character_count_in_every_document(spark):
+    docs = [(i, " ".join("abcdefghijklmnopqrstuvwxyz0123456789"[i % 7 :: 5])) for i in range(200)]
+    items = [(i, letter) for i, letter in enumerate("aeiou1357")] + [(20, "a b c d e 1 2 3")]
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    found = ranked_search.search_documents(table, spark.createDataFrame(items, "item_id long, text string"), k=150)
+    assert Counter(tuple(r) for r in found.collect()) == ranked_plainly(docs, items, 150)
+
+
 def test_bounds_leave_no_document_out(spark, monkeypatch, searched):
     monkeypatch.setattr(ranked_search, "WIDTH", 16)  # many terms share a place
     monkeypatch.setattr(ranked_search, "STEP", 3)

@@ -254,6 +254,14 @@ def test_line_rules(spark, odd_rows):
     assert line_rules.measure_lines(table(spark, odd_rows)).count() == len(odd_rows)
 
 
+def test_lines_and_words_of_one_character_repeat_only_within_their_text(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    docs = spark.createDataFrame([(i, "\n".join(letters)) for i in range(150)], "doc_id long, text string").coalesce(1)
+    assert {r.n_dup_lines for r in line_rules.measure_lines(docs).collect()} == {0}
+    measures = quality_model.style(pa.array([" ".join(letters)] * 150))
+    assert (measures == measures[0]).all()
+
+
 def test_stock_phrases_fail_a_line_by_their_share(spark):
     rng = random.Random(12)
     long = f"{sentence(rng, 20)} Bake each cookie until golden, then log in to the diary. {sentence(rng, 20)}"
