@@ -6,6 +6,7 @@ All table contents are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -80,6 +81,20 @@ def test_hot_rows_do_not_meet_in_one_task(shuffle_joins):
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_single_file_is_written_from_column_parts(spark, scratch_dir):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("id", "'12 Long Street, Some Town' address", "cast(null as string) note")
+    whole = files._in_one_partition(rows)
+    assert whole.rdd.getNumPartitions() == 1
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()  # no shuffled rows
+    for write, read in ((files.write_parquet, files.read_parquet),):
+        path = f"{scratch_dir}/{write.__name__}"
+        write(rows.limit(5), path)
+        write(rows, path, single_file=True)
+        assert len(glob.glob(f"{path}/part-*")) == 1
+        assert read(spark, path, schema=rows.schema).exceptAll(rows).isEmpty()
+        assert read(spark, path, schema=rows.schema).count() == 20_000
+
+
 def test_csv_round_trip_keeps_empty_and_null(spark, scratch_dir):
     df = spark.createDataFrame(
         [("0007", "", dt.date(2024, 1, 1), 1.5), ("  x ", None, None, None), ("Añó", "a,b \"q\"", dt.date(2024, 2, 29), -2.0)],
