@@ -86,7 +86,7 @@ def test_single_file_is_written_from_column_parts(spark, scratch_dir):
     whole = files._in_one_partition(rows)
     assert whole.rdd.getNumPartitions() == 1
     assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()  # no shuffled rows
-    for write, read in ((files.write_parquet, files.read_parquet),):
+    for write, read in ((files.write_parquet, files.read_parquet), (files.write_csv, files.read_csv)):
         path = f"{scratch_dir}/{write.__name__}"
         write(rows.limit(5), path)
         write(rows, path, single_file=True)
