@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tessera.functions.accesslog import PARSED_COLUMNS
 from tessera.functions.money import EXACT_MONEY, nan_to_null
 from tessera.operators import accesslog as log_ops
 from tessera.operators import ledger as ledger_ops
 from tessera.plans.ledger import REPORT_AS_OF
-from tessera.sources.archive import ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive_days, write_archive
+from tessera.sources.archive import PARTITION_COLUMN, TEXT_SCHEMA, read_archive_days, write_archive
 
 _COMMIT_SCHEMA = StructType([StructField("batch_id", LongType(), False)])
 
@@ -185,19 +184,24 @@ def merge_log_batch(spark: SparkSession, archive_root: str, store_dir: str, line
     if not _marked(spark, store_dir, batch_id, "staged"):
         _stage_log_batch(spark, archive_root, staging, lines)
         _commit(spark, store_dir, batch_id, "staged")
-    write_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(staging), archive_root, mode="overwrite", dynamic=True)
+    write_archive(spark.read.schema(TEXT_SCHEMA).parquet(staging), archive_root, mode="overwrite", dynamic=True)
     _commit(spark, store_dir, batch_id)
     return True
 
 
 def _stage_log_batch(spark: SparkSession, archive_root: str, staging: str, lines: DataFrame) -> None:
-    """Write the days that the batch touches as they will be with its rows."""
-    rows = log_ops.with_archive_date(log_ops.clean_lines(lines)).persist()
+    """Write the days that the batch touches as they will be with its rows.
+
+    Only the text fields and the day are moved and staged, as the other columns follow from them.
+    Repeats within the batch and repeats of archived rows are removed in one aggregation.
+    """
+    parsed = log_ops.with_archive_date(log_ops.parse_lines(lines)).select(*TEXT_SCHEMA.names).persist()
     try:
+        rows = parsed.where(F.col(PARTITION_COLUMN).isNotNull())  # the others have no readable time
         # The few days the batch touches come to the driver as a list of dates (never rows),
         # so only those day folders are listed and read.
         days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
-        merged = read_archive_days(spark, archive_root, days).unionByName(rows)
-        merged.dropDuplicates(list(PARSED_COLUMNS)).write.mode("overwrite").parquet(staging)
+        merged = read_archive_days(spark, archive_root, days, TEXT_SCHEMA).unionByName(rows)
+        merged.distinct().write.mode("overwrite").option("compression", "zstd").parquet(staging)
     finally:
-        rows.unpersist()
+        parsed.unpersist()

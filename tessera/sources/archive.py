@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from tessera.functions.accesslog import LOG_FIELDS, log_time, query_params
+
 ARCHIVE_SCHEMA = StructType(
     [
         StructField("ip", StringType(), True),
@@ -26,6 +28,8 @@ ARCHIVE_SCHEMA = StructType(
 )
 ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 PARTITION_COLUMN = "date"
+#: What a row cannot be told without: the other columns follow from the text fields.
+TEXT_SCHEMA = StructType([f for f in ARCHIVE_SCHEMA.fields if f.name in (*LOG_FIELDS, PARTITION_COLUMN)])
 
 
 def write_archive(rows: DataFrame, root: str, mode: str = "overwrite", dynamic: bool = False) -> None:
@@ -34,9 +38,14 @@ def write_archive(rows: DataFrame, root: str, mode: str = "overwrite", dynamic:
     ``mode="overwrite"`` replaces the whole target (``dynamic=True`` replaces only the dates
     present in ``rows``); ``mode="append"`` adds files. A rebalance on ``date`` gives each day
     a few evenly sized files, and AQE splits a day holding a large share of the rows across
-    several writers instead of one.
+    several writers instead of one. ``rows`` may leave out ``timestamp`` and ``query_params``,
+    which are then read from the text fields after the rebalance, so that less is moved.
     """
-    out = rows.select(*ARCHIVE_COLUMNS).hint("rebalance", PARTITION_COLUMN)
+    out = rows.select(*[c for c in ARCHIVE_COLUMNS if c in rows.columns]).hint("rebalance", PARTITION_COLUMN)
+    for column, value in (("timestamp", log_time("timestamp_str")), ("query_params", query_params("url"))):
+        if column not in rows.columns:
+            out = out.withColumn(column, value)
+    out = out.select(*ARCHIVE_COLUMNS)
     writer = out.write.mode(mode).partitionBy(PARTITION_COLUMN)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,8 @@ import os
 
 import pytest
 
+from tessera.functions.accesslog import LOG_FIELDS
+from tessera.operators import accesslog as log_ops
 from tessera.plans import incremental
 from tessera.plans.incremental import LedgerSummaryStore, merge_log_batch
 from tessera.sources.archive import read_archive
@@ -61,6 +63,19 @@ def test_replaying_a_batch_changes_nothing(spark, scratch_dir):
     assert before == after and len(after) == 3
 
 
+def test_merged_batches_move_only_the_text_fields(spark, scratch_dir):
+    archive, store = f"{scratch_dir}/archive", f"{scratch_dir}/store"
+    lines = [LINE.format(ip=1, day=1, page="1?q=a"), LINE.format(ip=2, day=1, page=2), "not a log line"]
+    assert merge_log_batch(spark, archive, store, lines_df(spark, [*lines, lines[0]]), 0)
+    assert merge_log_batch(spark, archive, store, lines_df(spark, [lines[1], LINE.format(ip=3, day=2, page=3)]), 1)
+    staged = spark.read.parquet(f"{store}/staging/batch=1")
+    assert set(staged.columns) == {*LOG_FIELDS, "date"}
+    rows = read_archive(spark, archive)
+    every = lines_df(spark, [*lines, LINE.format(ip=3, day=2, page=3)])
+    expected = log_ops.with_archive_date(log_ops.clean_lines(every)).select(*rows.columns)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_incremental_archive_rewrites_only_touched_days(spark, scratch_dir):
     archive, store = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "store")
     assert merge_log_batch(spark, archive, store, lines_df(spark, [LINE.format(ip=1, day=1, page=1)]), 0)
