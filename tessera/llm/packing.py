@@ -25,9 +25,9 @@ from tessera.sources.storage import materialize
 
 OPEN_WINDOWS = 64
 LEAST_CUT = 8
-MERGED_TASKS = 64
+MERGED_TASKS = 16
 FLUSH_ROWS = 1024
-KEPT_BYTES = 64 << 20
+KEPT_BYTES = 32 << 20
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "

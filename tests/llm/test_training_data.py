@@ -108,6 +108,15 @@ def test_packing_holds_every_id_once(spark, odd_rows):
     assert [x for ids in whole for x in ids] == [*np.frombuffer(encoded, "<u4").tolist(), 1]
 
 
+def test_packing_merges_leftovers_of_few_tasks_at_once(spark):
+    # One text in each task, so every text is a leftover.
+    docs = spark.range(0, 40, 1, 40).select(F.col("id").alias("doc_id"), F.lit("river stone").alias("text"))
+    pieces = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), end_id=1).collect()
+    together = Counter(p.sequence_id for p in pieces)
+    assert sorted(p.doc_id for p in pieces) == list(range(40))
+    assert sorted(together.values()) == [8, 16, 16]
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 8])
 def test_near_duplicates_match_comparing_all_pairs(spark, odd_rows, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)  # with 8, groups are dealt out in blocks
