@@ -64,6 +64,9 @@ def archive_batch(
         seen = earlier.where(F.col(BATCH) < batch_id).select(*PARSED_COLUMNS)
         new_rows = rows.join(seen, list(PARSED_COLUMNS), "left_anti").select(*ARCHIVE_COLUMNS).persist()
         try:
+            # The archive comes last: writing to it makes Spark drop kept rows that were read from it.
+            for name, report in (reports or {}).items():
+                write_batch(report(new_rows), f"{reports_root.rstrip('/')}/{name}", batch_id)
             (
                 new_rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
                 .write.mode("overwrite")
@@ -71,8 +74,6 @@ def archive_batch(
                 .partitionBy(PARTITION_COLUMN, BATCH)
                 .parquet(archive_root)
             )
-            for name, report in (reports or {}).items():
-                write_batch(report(new_rows), f"{reports_root.rstrip('/')}/{name}", batch_id)
         finally:
             new_rows.unpersist()
     finally:

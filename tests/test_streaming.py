@@ -63,6 +63,31 @@ def test_replaying_a_batch_changes_nothing(spark, scratch_dir):
     assert before == after and len(after) == 3
 
 
+def test_a_batch_reads_earlier_rows_once(spark, scratch_dir, monkeypatch):
+    """Reports and the archive share one comparison with the rows that earlier batches archived."""
+    archive, rows_read, read_days = f"{scratch_dir}/archive", spark.sparkContext.accumulator(0), log_stream.read_archive_days
+
+    def counted(parts):
+        for part in parts:
+            rows_read.add(part.num_rows)
+            yield part
+
+    def read_counted(*args):
+        earlier = read_days(*args)
+        return earlier.mapInArrow(counted, earlier.schema)
+
+    monkeypatch.setattr(log_stream, "read_archive_days", read_counted)
+    reports = {"hour_counts": log_stream.hour_counts, "url_counts": log_stream.url_counts}
+    first = [LINE.format(ip=1, day=1, page=1), LINE.format(ip=2, day=1, page=1)]
+    second = [first[0], LINE.format(ip=3, day=1, page=2), None, "", "broken"]
+    for number, values in enumerate((first, second, second)):
+        log_stream.archive_batch(lines_df(spark, values), number, archive, f"{scratch_dir}/reports", reports)
+    assert rows_read.value == 0 + 2 + 3
+    assert log_stream.archive_result(spark, archive).count() == 3
+    top = log_stream.top_pages_result(spark, f"{scratch_dir}/reports").collect()
+    assert [tuple(r) for r in top] == [("/p1", 2), ("/p2", 1)]
+
+
 def test_merged_batches_move_only_the_text_fields(spark, scratch_dir):
     archive, store = f"{scratch_dir}/archive", f"{scratch_dir}/store"
     lines = [LINE.format(ip=1, day=1, page="1?q=a"), LINE.format(ip=2, day=1, page=2), "not a log line"]
