Shuffle the clean rows of a log batch once (weblog_stream_top_pages)

Symptom: The stream behind the top pages shuffled every clean row of a batch twice, once to remove repeats and again to compare with archived rows.
Evidence: Repeats are removed by six text fields, but the comparison also used the time, so Spark could not use the partitions the rows were already in. The time follows from its text.
Fix: Compare by the six text fields. The kept rows stay where they are, and only the archived rows move, without their time. When Spark has merged small partitions of a batch, it shuffles as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1811 -> 1492 s, shuffle 4.27 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 9.84 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5954 -> 4757 s, shuffle 24.71 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 64.14 -> 57.12 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1784 -> 1571 s, shuffle 4.27 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 9.83 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
 
-from tessera.functions.accesslog import PARSED_COLUMNS, is_error_status
+from tessera.functions.accesslog import LOG_FIELDS, PARSED_COLUMNS, is_error_status
 from tessera.functions.utc import utc_hour
 from tessera.operators import accesslog as log_ops
 from tessera.sources.archive import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PARTITION_COLUMN, read_archive_days
@@ -46,6 +46,15 @@ def _archived(spark: SparkSession, archive_root: str) -> DataFrame:
     return read_batches(spark, archive_root, ARCHIVE_SCHEMA)
 
 
+def not_archived(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Clean rows that are not among the earlier archived ones.
+
+    They are matched by their text fields, from which the time follows. Cleaning has already
+    shuffled the rows by these fields, so only the earlier rows have to move.
+    """
+    return rows.join(earlier.select(*LOG_FIELDS), list(LOG_FIELDS), "left_anti").select(*ARCHIVE_COLUMNS)
+
+
 def archive_batch(
     lines: DataFrame, batch_id: int, archive_root: str, reports_root: str | None = None, reports: dict[str, Report] | None = None
 ) -> None:
@@ -61,8 +70,7 @@ def archive_batch(
     try:
         days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
         earlier = read_archive_days(spark, archive_root, days, with_batch(ARCHIVE_SCHEMA))
-        seen = earlier.where(F.col(BATCH) < batch_id).select(*PARSED_COLUMNS)
-        new_rows = rows.join(seen, list(PARSED_COLUMNS), "left_anti").select(*ARCHIVE_COLUMNS).persist()
+        new_rows = not_archived(rows, earlier.where(F.col(BATCH) < batch_id)).persist()
         try:
             # The archive comes last: writing to it makes Spark drop kept rows that were read from it.
             for name, report in (reports or {}).items():

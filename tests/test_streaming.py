@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -88,6 +89,23 @@ def test_a_batch_reads_earlier_rows_once(spark, scratch_dir, monkeypatch):
     assert [tuple(r) for r in top] == [("/p1", 2), ("/p2", 1)]
 
 
+def test_clean_rows_of_a_batch_are_shuffled_once(shuffle_joins, scratch_dir):
+    """The comparison with earlier rows takes the clean rows as their cleaning left them."""
+    plans = []
+
+    def planned(new_rows):
+        plans.append(new_rows._jdf.queryExecution().executedPlan().toString())
+        return log_stream.hour_counts(new_rows)
+
+    first = [LINE.format(ip=1, day=1, page=1), LINE.format(ip=2, day=1, page=1)]
+    for number, values in enumerate((first, [first[0], first[0], LINE.format(ip=3, day=1, page=1)])):
+        batch = lines_df(shuffle_joins, values)
+        log_stream.archive_batch(batch, number, f"{scratch_dir}/archive", f"{scratch_dir}/reports", {"hour_counts": planned})
+    below_join = re.search(r"SortMergeJoin.*\n\W*Sort .*\n\W*(\w+)", plans[-1])
+    assert below_join and below_join.group(1) == "InMemoryTableScan"
+    assert log_stream.archive_result(shuffle_joins, f"{scratch_dir}/archive").count() == 3
+
+
 def test_merged_batches_move_only_the_text_fields(spark, scratch_dir):
     archive, store = f"{scratch_dir}/archive", f"{scratch_dir}/store"
     lines = [LINE.format(ip=1, day=1, page="1?q=a"), LINE.format(ip=2, day=1, page=2), "not a log line"]
