Compare a log batch only with archived rows of its hours (weblog_stream_traffic_by_hour)

Symptom: To count each request once, the stream behind the hourly traffic shuffled and joined every archived row of the days that a batch touches, so a feed in small batches moves the whole day again with each one.
Evidence: In the second of two batches, 690,435 archived rows were shuffled, while only 300,094 of them were from an hour that the batch has. A repeat always has the same time.
Fix: Leave out archived rows of other hours right after the scan. The hours come to the driver with the days, at most 24 numbers a day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1773 -> 1449 s, shuffle 4.25 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 9.82 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6061 -> 4547 s, shuffle 24.65 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 64.09 -> 57.07 GB, longest task 40 -> 37 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1697 -> 1481 s, shuffle 4.25 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 9.82 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -60,17 +60,21 @@ def archive_batch(
 ) -> None:
     """Archive one micro-batch of raw lines exactly once (see the module docstring).
 
-    Only the day folders the batch touches are listed and read: the few distinct days of a
-    batch come to the driver as a list of dates (never rows) to build that path pattern.
+    Only the day folders the batch touches are listed and read, and only rows of its hours are
+    compared, as a repeat has the same time. For that, the few distinct days and hours of a
+    batch (never rows) come to the driver.
     The batch's clean rows are kept in memory for the duration of the batch, as they feed
     the anti-join, the archive write and the reports.
     """
     spark = lines.sparkSession
     rows = log_ops.with_archive_date(log_ops.clean_lines(lines)).persist()
     try:
-        days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
-        earlier = read_archive_days(spark, archive_root, days, with_batch(ARCHIVE_SCHEMA))
-        new_rows = not_archived(rows, earlier.where(F.col(BATCH) < batch_id)).persist()
+        hour = F.floor(F.unix_seconds("timestamp") / 3600)  # since 1970, so each belongs to one day
+        touched = rows.select(PARTITION_COLUMN, hour.alias("hour")).distinct().collect()
+        days, hours = {r.date for r in touched}, {r.hour for r in touched}
+        earlier = read_archive_days(spark, archive_root, list(days), with_batch(ARCHIVE_SCHEMA))
+        seen = earlier.where((F.col(BATCH) < batch_id) & hour.isin(hours))
+        new_rows = not_archived(rows, seen).persist()
         try:
             # The archive comes last: writing to it makes Spark drop kept rows that were read from it.
             for name, report in (reports or {}).items():

@@ -106,6 +106,24 @@ def test_clean_rows_of_a_batch_are_shuffled_once(shuffle_joins, scratch_dir):
     assert log_stream.archive_result(shuffle_joins, f"{scratch_dir}/archive").count() == 3
 
 
+def test_a_batch_is_compared_with_rows_of_its_hours(spark, scratch_dir, monkeypatch):
+    archive, compared, not_archived = f"{scratch_dir}/archive", [], log_stream.not_archived
+
+    def watched(rows, earlier):
+        compared.append(sorted(r.ip for r in earlier.collect()))
+        return not_archived(rows, earlier)
+
+    monkeypatch.setattr(log_stream, "not_archived", watched)
+    ten = [LINE.format(ip=ip, day=day, page=1) for ip, day in ((1, 1), (2, 1), (3, 2))]
+    late = ten[1].replace("10:00:00 +0000", "23:59:59 +0000")
+    early = ten[0].replace("01/Mar/2024:10:00:00 +0000", "29/Feb/2024:23:30:00 -0100")  # 00:30 on 1 March
+    batches = [[*ten, late, early], [late, early, late.replace("23:59:59", "23:00:00")], ["broken", "", None], [ten[0], ten[0]]]
+    for number, values in enumerate(batches):
+        log_stream.archive_batch(lines_df(spark, values), number, archive)
+    assert compared == [[], ["198.51.100.1", "198.51.100.2"], [], ["198.51.100.1", "198.51.100.2"]]
+    assert log_stream.archive_result(spark, archive).count() == 6
+
+
 def test_merged_batches_move_only_the_text_fields(spark, scratch_dir):
     archive, store = f"{scratch_dir}/archive", f"{scratch_dir}/store"
     lines = [LINE.format(ip=1, day=1, page="1?q=a"), LINE.format(ip=2, day=1, page=2), "not a log line"]
